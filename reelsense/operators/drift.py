@@ -52,33 +52,35 @@ def psi(
     floor: float = SHARE_FLOOR,
     threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
-    """PSI per (``by``..., feature) from two bin-count tables; both sides must have rows.
+    """PSI per (``by``..., feature) from two bin-count tables (columns ..., feature, bin, n).
 
-    Output columns: ``by``..., feature, psi, drifted, baseline_n, current_n.
+    The baseline may omit the ``by`` columns; one baseline then serves every
+    group.  Only groups with rows on both sides are reported.  Output: ``by``...,
+    feature, psi, drifted, baseline_n, current_n.
     """
     by = list(by)
-    keys = [*by, "feature"]
-    b = baseline_counts.withColumnRenamed("n", "b_n")
-    c = current_counts.withColumnRenamed("n", "c_n")
-    groups = b.select(*keys).distinct().join(c.select(*keys).distinct(), keys)
-    grid = groups.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    full = grid.join(b, [*keys, "bin"], "left").join(c, [*keys, "bin"], "left").fillna(0, ["b_n", "c_n"])
-    per_group = full.groupBy(*keys).agg(
-        F.sum("b_n").alias("baseline_n"),
-        F.sum("c_n").alias("current_n"),
-        F.collect_list(F.struct("b_n", "c_n")).alias("_cells"),
+    b_by = [c for c in by if c in baseline_counts.columns]
+    b_tot = baseline_counts.groupBy(*b_by, "feature").agg(F.sum("n").alias("baseline_n"))
+    c_tot = current_counts.groupBy(*by, "feature").agg(F.sum("n").alias("current_n"))
+    groups = c_tot.join(b_tot, [*b_by, "feature"])
+    grid = groups.select(*by, "feature", "baseline_n", "current_n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    full = (
+        grid.join(baseline_counts.withColumnRenamed("n", "b_n"), [*b_by, "feature", "bin"], "left")
+        .join(current_counts.withColumnRenamed("n", "c_n"), [*by, "feature", "bin"], "left")
+        .fillna(0, ["b_n", "c_n"])
     )
-
-    def term(acc: Column, cell: Column) -> Column:
-        bs = F.greatest(cell["b_n"] / F.col("baseline_n"), F.lit(floor))
-        cs = F.greatest(cell["c_n"] / F.col("current_n"), F.lit(floor))
-        return acc + (cs - bs) * F.log(cs / bs)
-
-    value = F.aggregate("_cells", F.lit(0.0), term)
-    return per_group.select(
-        *keys,
-        value.alias("psi"),
-        (value >= F.lit(threshold)).alias("drifted"),
-        F.col("baseline_n").cast("long"),
-        F.col("current_n").cast("long"),
+    bs = F.greatest(F.col("b_n") / F.col("baseline_n"), F.lit(floor))
+    cs = F.greatest(F.col("c_n") / F.col("current_n"), F.lit(floor))
+    value = F.sum((cs - bs) * F.log(cs / bs))
+    return (
+        full.groupBy(*by, "feature", "baseline_n", "current_n")
+        .agg(value.alias("psi"))
+        .select(
+            *by,
+            "feature",
+            "psi",
+            (F.col("psi") >= F.lit(threshold)).alias("drifted"),
+            F.col("baseline_n").cast("long"),
+            F.col("current_n").cast("long"),
+        )
     )
