@@ -14,8 +14,10 @@ from reelsense.plans.common import current_reviews
 
 BRONZE_TABLE = "default.reviews_bronze"
 
-# Source order of deliveries: arrival time, then key.
-SOURCE_ORDER = (F.col("ingested_at").asc(), F.col("review_id").asc())
+
+def source_order() -> tuple:
+    """Source order of deliveries: arrival time, then key."""
+    return (F.col("ingested_at").asc(), F.col("review_id").asc())
 
 
 def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +42,9 @@ def decode_text(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
 
 def preview_reviews(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` train deliveries in source order as ordinal, snippet and sentiment word."""
-    first = read_table(spark, data_dir, "reviews").filter(F.col("split") == "train").orderBy(*SOURCE_ORDER).limit(n)
+    first = read_table(spark, data_dir, "reviews").filter(F.col("split") == "train").orderBy(*source_order()).limit(n)
     # ``first`` holds at most n rows, so numbering them in one window is bounded.
-    ordinal = F.row_number().over(Window.orderBy(*SOURCE_ORDER))
+    ordinal = F.row_number().over(Window.orderBy(*source_order()))
     snippet = F.coalesce(F.substring(decode_utf8_replacing("text"), 1, 50), F.lit(""))
     sentiment = F.when(F.coalesce(F.col("label"), F.lit(0)) == 0, "Negative").otherwise("Positive")
     return first.select(
@@ -56,7 +58,7 @@ def preview_reviews(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
 def take_n(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` train deliveries in source order, all columns, repeats included."""
     reviews = read_table(spark, data_dir, "reviews")
-    return reviews.filter(F.col("split") == "train").orderBy(*SOURCE_ORDER).limit(n)
+    return reviews.filter(F.col("split") == "train").orderBy(*source_order()).limit(n)
 
 
 def with_row_id(df: DataFrame) -> DataFrame:
