@@ -245,3 +245,34 @@ def upsert_feature_table(spark: SparkSession, data_dir: str, n_batches: int = 4,
     for batch in later_batches(reviews, FIRST_BUILD_BEFORE, n_batches):
         merge_batch(spark, batch, rules, name)
     return spark.table(name).select(*BUILD_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the split jobs: the feature rows' keys are
+# the valid labelled latest train deliveries.
+
+FEATURE_KEYS_SQL = """
+SELECT review_id, label AS labels FROM (
+    SELECT * FROM reviews WHERE split = 'train'
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1
+) WHERE (text IS NULL OR try(decode(text)) IS NOT NULL) AND label IN (0, 1)
+"""
+
+FOLD_HASH_SQL = f"""
+SELECT review_id, labels, ('0x' || substr(md5('42:' || CAST(review_id AS VARCHAR)), 1, 15))::BIGINT AS h
+FROM ({FEATURE_KEYS_SQL})
+"""
+
+HASH_FOLDS_SQL = f"SELECT review_id, CAST(h % 5 + 1 AS INTEGER) AS fold FROM ({FOLD_HASH_SQL})"
+
+EXACT_FOLDS_SQL = f"SELECT review_id, CAST(ntile(5) OVER (ORDER BY h, review_id) AS INTEGER) AS fold FROM ({FOLD_HASH_SQL})"
+
+HOLDOUT_SQL = f"""
+SELECT review_id, row_number() OVER (ORDER BY h, review_id) <= ceil(0.2 * count(*) OVER ()) AS is_holdout
+FROM ({FOLD_HASH_SQL})
+"""
+
+FOLD_LABEL_COUNTS_SQL = f"""
+SELECT CAST(h % 5 + 1 AS INTEGER) AS fold, labels AS label, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY h % 5) AS share
+FROM ({FOLD_HASH_SQL}) GROUP BY h % 5, labels
+"""

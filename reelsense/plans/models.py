@@ -215,3 +215,58 @@ def register_trained_model(spark: SparkSession, data_dir: str, shard_rows: int |
 
 def holdout_size(n: int, share: float = 0.2) -> int:
     return math.ceil(round(share * n, 9))
+
+
+RETRAIN_SCHEMA = "role string, version bigint, holdout_n bigint, loss double, accuracy double, promoted boolean"
+
+
+def retrain_on_drift(spark: SparkSession, data_dir: str, shard_rows: int | None = None) -> DataFrame:
+    """When served features drift, refit the Production model on recent labelled requests.
+
+    The candidate starts from the Production weights and trains on the
+    non-holdout part of the current window's labelled requests; both models
+    are scored on the holdout.  The candidate is registered as a new version
+    and promoted only if its holdout loss is lower.
+    """
+    from reelsense.operators.training import initial_state, params_from_layers
+    from reelsense.plans import serving
+
+    drift = serving.detect_drift(spark, data_dir)
+    if drift.filter(F.col("drifted")).limit(1).count() == 0:
+        return spark.createDataFrame([], RETRAIN_SCHEMA)
+    versions, weights = _registry_inputs(spark, data_dir)
+    registry = ModelRegistry.create(spark, versions, weights)
+    prod_version = registry.production_version(MODEL_NAME)
+    current = serving.labelled_requests(spark, data_dir).filter(
+        F.col("reason").isNull()
+        & F.col("label").isNotNull()
+        & serving.in_window(F.col("ts"), serving.CURRENT_START, serving.CURRENT_END)
+    )
+    rows = assign_holdout(current.select("request_id", "features", "label"), "request_id")
+    rows = rows.withColumn("fold", F.col("is_holdout").cast("int")).drop("is_holdout").checkpoint(eager=True)
+    layers = {int(r.layer): (r.weights, r.bias) for r in registry.layer_rows(MODEL_NAME, prod_version).collect()}
+    cfg = TrainConfig(batch_size=30)
+    start = {0: initial_state(cfg, 0, params_from_layers(layers))}
+    result = train_network(rows, cfg, [Run(0, val_fold=1)], key="request_id", init=start, **_shards(shard_rows))
+    candidate_version = registry.register(
+        MODEL_NAME, layers_to_rows(spark, layer_rows(result.params(0))), description="retrained after drift"
+    )
+    holdout = rows.filter(F.col("fold") == 1)
+
+    def evaluate(version: int) -> tuple[int, float | None, float | None]:
+        scored = score_with_version(holdout, registry.weights(), MODEL_NAME, version)
+        r = scored.agg(*loss_accuracy_columns()).collect()[0]
+        return int(r.n), r.loss, r.accuracy
+
+    prod_n, prod_loss, prod_acc = evaluate(prod_version)
+    cand_n, cand_loss, cand_acc = evaluate(candidate_version)
+    promoted = cand_loss is not None and prod_loss is not None and cand_loss < prod_loss
+    if promoted:
+        registry.promote(MODEL_NAME, candidate_version)
+    return spark.createDataFrame(
+        [
+            ("production", prod_version, prod_n, prod_loss, prod_acc, False),
+            ("candidate", candidate_version, cand_n, cand_loss, cand_acc, bool(promoted)),
+        ],
+        RETRAIN_SCHEMA,
+    )

@@ -183,3 +183,69 @@ def label_rating_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         .count()
         .select("split", "label", "rating", F.col("count").alias("n"), F.coalesce(consistent, F.lit(False)).alias("consistent"))
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what the jobs above return; the tests compare the jobs with them.
+
+LATEST_REVIEWS_SQL = """
+SELECT * FROM reviews
+QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1
+"""
+
+READ_LABELED_TEXT_SQL = """
+SELECT review_id, text, label FROM reviews WHERE split = 'train'
+QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1
+"""
+
+FIRST_TRAIN_DELIVERIES_SQL = """
+SELECT * FROM reviews WHERE split = 'train' ORDER BY ingested_at, review_id LIMIT 100
+"""
+
+SPLIT_LABEL_BALANCE_SQL = f"""
+WITH d AS ({LATEST_REVIEWS_SQL})
+SELECT split, label, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM d GROUP BY split, label
+"""
+
+LABEL_RATING_CONSISTENCY_SQL = f"""
+WITH d AS ({LATEST_REVIEWS_SQL})
+SELECT split, label, rating, count(*) AS n,
+       coalesce((label = 0 AND rating BETWEEN 1 AND 4) OR (label = 1 AND rating BETWEEN 7 AND 10), false) AS consistent
+FROM d WHERE split IN ('train', 'test') GROUP BY split, label, rating
+"""
+
+REVIEW_KEY_CONFLICTS_SQL = """
+WITH d AS (SELECT DISTINCT ON (review_id, ingested_at) * FROM reviews)
+SELECT review_id, count(*) AS versions, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+       count(DISTINCT text) + max(CASE WHEN text IS NULL THEN 1 ELSE 0 END) > 1 AS text_changed,
+       count(DISTINCT label) + max(CASE WHEN label IS NULL THEN 1 ELSE 0 END) > 1 AS label_changed
+FROM d GROUP BY review_id HAVING count(*) >= 2
+"""
+
+DELIVERY_CHECKS_SQL = """
+WITH d AS (SELECT DISTINCT ON (review_id, ingested_at) * FROM reviews)
+SELECT *, CASE
+    WHEN text IS NOT NULL AND try(decode(text)) IS NULL THEN 'invalid_utf8'
+    WHEN split IS NULL OR split NOT IN ('train', 'test', 'unsupervised') THEN 'bad_split'
+    WHEN split IN ('train', 'test') AND label IS NOT NULL AND label NOT IN (0, 1) THEN 'bad_label'
+    WHEN split = 'unsupervised' AND (label IS NULL OR label <> -1) THEN 'bad_label'
+    WHEN rating IS NOT NULL AND rating NOT BETWEEN 1 AND 10 THEN 'bad_rating'
+END AS reason
+FROM d
+"""
+
+QUARANTINED_DELIVERIES_SQL = f"""
+SELECT review_id, ingested_at, source_file, reason FROM ({DELIVERY_CHECKS_SQL}) WHERE reason IS NOT NULL
+"""
+
+INGESTED_DELIVERIES_SQL = f"""
+SELECT review_id, movie_id, split, label, rating, coalesce(decode(text), '') AS text, source_file, posted_at, ingested_at
+FROM ({DELIVERY_CHECKS_SQL}) WHERE reason IS NULL
+"""
+
+DECODED_DELIVERIES_SQL = """
+SELECT DISTINCT ON (review_id, ingested_at) review_id, ingested_at, try(decode(text)) AS text,
+       text IS NULL OR try(decode(text)) IS NOT NULL AS valid
+FROM reviews
+"""

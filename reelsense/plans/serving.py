@@ -283,3 +283,85 @@ def approx_distinct_requests_by_client_day(spark: SparkSession, data_dir: str) -
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("request_id", DISTINCT_RSD).alias("distinct_requests"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+FINAL_FEEDBACK_SQL = """
+WITH f AS (SELECT DISTINCT ON (request_id, received_at) * FROM label_feedback WHERE label IS NOT NULL),
+agg AS (
+    SELECT request_id, arg_max(label, (received_at, label)) AS label, max(received_at) AS received_at,
+           count(*) AS n_labels, min(label) <> max(label) AS conflicting
+    FROM f GROUP BY request_id
+)
+SELECT agg.*, request_id NOT IN (SELECT request_id FROM scoring_requests) AS orphan FROM agg
+"""
+
+LABEL_COVERAGE_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, ts FROM scoring_requests),
+f AS (
+    SELECT request_id, min(received_at) AS first_at, min(label) <> max(label) AS relabelled
+    FROM (SELECT DISTINCT ON (request_id, received_at) * FROM label_feedback WHERE label IS NOT NULL)
+    GROUP BY request_id
+)
+SELECT CAST(timezone('UTC', r.ts) AS DATE) AS day, count(*) AS requests, count(f.first_at) AS labelled,
+       count(f.first_at) / count(*) AS coverage,
+       count(*) FILTER (WHERE f.first_at > r.ts + INTERVAL 7 DAY) AS late,
+       count(*) FILTER (WHERE f.first_at < r.ts) AS early,
+       count(*) FILTER (WHERE f.relabelled) AS relabelled
+FROM r LEFT JOIN f USING (request_id) GROUP BY 1
+"""
+
+SERVING_LATENCY_DAILY_SQL = """
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS requests,
+       count(*) FILTER (WHERE latency_ms IS NULL) AS missing_latency,
+       quantile_disc(latency_ms, 0.5) AS p50_ms, quantile_disc(latency_ms, 0.95) AS p95_ms, max(latency_ms) AS max_ms
+FROM (SELECT DISTINCT ON (request_id) * FROM scoring_requests) GROUP BY 1
+"""
+
+REQUEST_CHECKS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM scoring_requests),
+known AS (
+    SELECT model_name, version FROM model_weights GROUP BY model_name, version
+    HAVING count(DISTINCT layer) FILTER (WHERE layer IN (1, 2, 3)) = 3
+)
+SELECT r.request_id, r.ts, r.model_version, CASE
+    WHEN features IS NULL THEN 'null_features'
+    WHEN len(features) <> 4 THEN 'wrong_width'
+    WHEN list_bool_or(list_transform(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) THEN 'non_finite'
+    WHEN known.version IS NULL THEN 'unknown_version'
+END AS reason
+FROM r LEFT JOIN known ON r.model_name = known.model_name AND r.model_version = known.version
+"""
+
+UNSCORABLE_REQUESTS_SQL = f"SELECT * FROM ({REQUEST_CHECKS_SQL}) WHERE reason IS NOT NULL"
+
+FEATURE_DRIFT_SQL = f"""
+WITH ok AS (
+    SELECT c.ts, r.features FROM ({REQUEST_CHECKS_SQL}) c JOIN (SELECT DISTINCT ON (request_id) * FROM scoring_requests) r
+    USING (request_id) WHERE c.reason IS NULL
+),
+feats(feature, pos, lo, hi) AS (VALUES ('neg', 1, 0.0, 1.0), ('neu', 2, 0.0, 1.0), ('pos', 3, 0.0, 1.0), ('compound', 4, -1.0, 1.0)),
+vals AS (
+    SELECT feature, CASE WHEN ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2026-02-01 00:00:00+00' THEN 'b'
+                         WHEN ts >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-04-01 00:00:00+00' THEN 'c' END AS side,
+           least(greatest(floor((CAST(features[pos] AS DECIMAL(38, 18)) - lo) * 10 / (hi - lo)), 0), 9) AS bin
+    FROM ok, feats
+),
+counts AS (SELECT feature, side, bin, count(*) AS n FROM vals WHERE side IS NOT NULL GROUP BY ALL),
+totals AS (SELECT feature, side, sum(n) AS total FROM counts GROUP BY ALL),
+grid AS (SELECT feature, bin FROM (SELECT DISTINCT feature FROM counts), range(10) t(bin)),
+shares AS (
+    SELECT g.feature, g.bin,
+           greatest(coalesce(b.n, 0) / tb.total, 1e-6) AS bs, greatest(coalesce(c.n, 0) / tc.total, 1e-6) AS cs,
+           tb.total AS baseline_n, tc.total AS current_n
+    FROM grid g
+    JOIN totals tb ON tb.feature = g.feature AND tb.side = 'b'
+    JOIN totals tc ON tc.feature = g.feature AND tc.side = 'c'
+    LEFT JOIN counts b ON b.feature = g.feature AND b.bin = g.bin AND b.side = 'b'
+    LEFT JOIN counts c ON c.feature = g.feature AND c.bin = g.bin AND c.side = 'c'
+)
+SELECT feature, sum((cs - bs) * ln(cs / bs)) AS psi, sum((cs - bs) * ln(cs / bs)) >= 0.2 AS drifted,
+       CAST(any_value(baseline_n) AS BIGINT) AS baseline_n, CAST(any_value(current_n) AS BIGINT) AS current_n
+FROM shares GROUP BY feature
+"""
