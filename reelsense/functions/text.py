@@ -76,11 +76,8 @@ def sentiment_tokens(text: str | Column) -> Column:
     text = F.coalesce(col_of(text), F.lit(""))
     pieces = F.filter(F.split(text, _WHITESPACE_RUN, -1), lambda t: F.length(t) > 1)
 
-    def strip_edges(t: Column) -> Column:
-        stripped = F.regexp_replace(t, _EDGE_RUNS, "")
-        return F.when(F.length(stripped) < 2, t).otherwise(stripped)
-
-    return F.transform(pieces, strip_edges)
+    pairs = F.transform(pieces, lambda t: F.struct(t.alias("t"), F.regexp_replace(t, _EDGE_RUNS, "").alias("s")))
+    return F.transform(pairs, lambda p: F.when(F.length(p["s"]) < 2, p["t"]).otherwise(p["s"]))
 
 
 def lexicon_hit_tokens(text: str | Column) -> Column:
