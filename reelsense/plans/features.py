@@ -54,7 +54,9 @@ def feature_rows(valid: DataFrame, rules: SentimentRules, vocabulary: DataFrame,
 
 def assemble_features(spark: SparkSession, data_dir: str, num_words: int = NUM_WORDS) -> DataFrame:
     """Feature rows of the train split: sentiment scores, label and padded sequences by key."""
-    valid = training_reviews(spark, data_dir).select("review_id", "text", "label")
+    # Materialised once: the vocabulary, the scores and the sequences all read
+    # these rows, and the dedupe shuffle behind them runs a single time.
+    valid = training_reviews(spark, data_dir).select("review_id", "text", "label").checkpoint(eager=True)
     vocabulary = fit_vocabulary(valid.select("review_id", sequence_tokens("text").alias("tokens")), "review_id", num_words)
     rows = feature_rows(valid, SentimentRules.from_tables(spark, data_dir), vocabulary)
     return rows.select(*FEATURE_COLUMNS)
@@ -71,7 +73,9 @@ def build_feature_table(
     validate.
     """
     reviews = read_table(spark, data_dir, "reviews").filter(F.col("split") == "train")
-    checked = latest_reviews(reviews).withColumn("reason", training_reason())
+    # Materialised once in the shared checkpoint folder: the quarantine, the
+    # vocabulary, the scores and the sequences all read the checked rows.
+    checked = latest_reviews(reviews).withColumn("reason", training_reason()).checkpoint(eager=True)
     replace_table(
         spark,
         name + QUARANTINE_SUFFIX,
@@ -177,7 +181,7 @@ def first_build(
     checked = _delivery_rows(reviews)
     valid = checked.filter(F.col("reason").isNull()).select(
         "review_id", F.coalesce(decode_utf8("text"), F.lit("")).alias("text"), "label", "ingested_at"
-    )
+    ).checkpoint(eager=True)
     vocabulary = fit_vocabulary(valid.select("review_id", sequence_tokens("text").alias("tokens")), "review_id")
     stored_vocabulary = replace_table(spark, name + VOCABULARY_SUFFIX, vocabulary, comment="Word ids of the first build")
     rows = feature_rows(valid, SentimentRules.from_tables(spark, data_dir), stored_vocabulary)
