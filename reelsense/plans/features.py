@@ -114,9 +114,21 @@ def to_feature_matrix(features: DataFrame) -> DataFrame:
     return features.select("review_id", vector.cast("array<double>").alias("features"), F.col("labels").alias("label"))
 
 
+def feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table's score and label columns, without its token sequences.
+
+    The feature table has exactly one row per valid training review, so these
+    rows equal its (review_id, scores, labels) projection; jobs that never
+    read ``padded_sequences`` use this and skip the vocabulary and encoding.
+    """
+    valid = training_reviews(spark, data_dir).select("review_id", "text", "label")
+    scores = score_sentiment(valid, SentimentRules.from_tables(spark, data_dir), keys=["review_id"], carry=["label"])
+    return scores.select("review_id", *SCORE_COLUMNS, F.col("label").alias("labels"))
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training matrix: a four-value input vector and the label per review."""
-    return to_feature_matrix(assemble_features(spark, data_dir))
+    return to_feature_matrix(feature_scores(spark, data_dir))
 
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:

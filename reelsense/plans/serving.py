@@ -194,9 +194,9 @@ def detect_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_train_vs_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of each feature between the training feature rows and the last 30 days of requests."""
-    from reelsense.plans.features import assemble_features
+    from reelsense.plans.features import feature_scores
 
-    train = assemble_features(spark, data_dir).select(
+    train = feature_scores(spark, data_dir).select(
         F.array("sentiment_neg", "sentiment_neu", "sentiment_pos", "sentiment_compound").alias("features")
     )
     rows = scorable_requests(spark, data_dir).select("ts", "features")

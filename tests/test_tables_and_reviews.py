@@ -77,3 +77,10 @@ def test_request_checks_cover_every_request(spark):
     bad = serving.validate_requests(spark, d).select("request_id")
     total = read_table(spark, d, "scoring_requests").select("request_id").distinct().count()
     assert ok.count() + bad.count() == total == ok.unionByName(bad).distinct().count()
+
+
+def test_feature_matrix_equals_the_feature_table_projection(spark):
+    d = data_dir("sf0.01")
+    full = features.to_feature_matrix(features.assemble_features(spark, d))
+    fast = features.feature_matrix(spark, d)
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, full.collect()))
