@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsense.functions.text import count_char, is_all_caps, sentiment_tokens
-from reelsense.operators.broadcast import broadcast_if_small
+from reelsense.operators.broadcast import broadcast_all_if_small
 from reelsense.sources.tables import read_table
 
 # Method constants: capitals raise a valence by C_INCR, a negation multiplies it
@@ -77,14 +77,10 @@ class SentimentRules:
         """The same tables, each hinted for broadcast once its size is checked."""
         if self._checked:
             return self
-        out = SentimentRules(
-            broadcast_if_small(self.lexicon, RULE_BROADCAST_MAX_ROWS),
-            broadcast_if_small(self.boosters, RULE_BROADCAST_MAX_ROWS),
-            broadcast_if_small(self.negators.dropDuplicates(["term"]), RULE_BROADCAST_MAX_ROWS),
-            broadcast_if_small(self.idioms, RULE_BROADCAST_MAX_ROWS),
-            _checked=True,
+        lexicon, boosters, negators, idioms = broadcast_all_if_small(
+            [self.lexicon, self.boosters, self.negators.dropDuplicates(["term"]), self.idioms], RULE_BROADCAST_MAX_ROWS
         )
-        return out
+        return SentimentRules(lexicon, boosters, negators, idioms, _checked=True)
 
 
 def _scalar(shift: Column, up: Column, cap_diff: Column, v: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsense.functions.text import decode_utf8, sequence_tokens
@@ -169,8 +169,6 @@ def fold_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label balance of each fold: rows per (fold, label) and their share of the fold."""
     counts = assign_folds(_feature_keys(spark, data_dir), "review_id").groupBy("fold", F.col("labels").alias("label")).count()
     # A few rows per fold: the window over folds is small.
-    from pyspark.sql import Window
-
     total = F.sum("count").over(Window.partitionBy("fold"))
     return counts.select("fold", "label", F.col("count").alias("n"), (F.col("count") / total).alias("share"))
 
@@ -292,3 +290,10 @@ SELECT CAST(h % 5 + 1 AS INTEGER) AS fold, labels AS label, count(*) AS n,
        count(*) / sum(count(*)) OVER (PARTITION BY h % 5) AS share
 FROM ({FOLD_HASH_SQL}) GROUP BY h % 5, labels
 """
+
+
+def training_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train reviews the feature table leaves out, with the reason, from each review's latest delivery."""
+    reviews = read_table(spark, data_dir, "reviews").filter(F.col("split") == "train")
+    checked = latest_reviews(reviews).withColumn("reason", training_reason())
+    return checked.filter(F.col("reason").isNotNull()).select("review_id", "ingested_at", "label", "source_file", "reason")
