@@ -49,7 +49,7 @@ VALENCE_UNITS = 1_000_000_000
 
 SCORE_COLUMNS = ("sentiment_neg", "sentiment_neu", "sentiment_pos", "sentiment_compound")
 
-# The rule tables are fixed-size reference data; above this many rows the
+# The rule tables are fixed-size lookup data; above this many rows the
 # lookups fall back to shuffled joins.
 RULE_BROADCAST_MAX_ROWS = 1_000_000
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-import vader_reference as ref
+import vader_bruteforce as ref
 from conftest import data_dir
 from reelsense.operators.sentiment import SentimentRules, score_sentiment
 from reelsense.plans import common, sentiment
