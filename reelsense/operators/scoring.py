@@ -1,8 +1,11 @@
 """Score rows with registered model weights, entirely in Spark expressions.
 
-The registry's weights are pivoted to one row per (model_name, version); rows
-to score join that small table (broadcast after a size check) and the forward
-pass runs as array expressions, each layer in its own projection.
+A registry holds a handful of versions of 369 numbers each.  After a size
+check, their weights are unrolled into literal arithmetic: one projection per
+layer, each unit a sum of products, with a ``CASE`` on the served version.
+That keeps the forward pass inside whole-stage code generation.  A registry
+larger than the check allows is pivoted to one row per version instead, joined
+to the rows and evaluated with array expressions.
 """
 
 from __future__ import annotations
@@ -17,6 +20,71 @@ LAYERS = (1, 2, 3)
 FEATURE_WIDTH = 4
 # A registry holds a handful of versions; above this the join is shuffled.
 REGISTRY_BROADCAST_MAX_ROWS = 100_000
+# Versions whose weights may be unrolled into one expression.
+LITERAL_MAX_VERSIONS = 32
+
+
+def collect_models(weights: DataFrame, max_versions: int = LITERAL_MAX_VERSIONS) -> dict | None:
+    """{(model_name, version): [(weights, bias, activation) per layer]} for complete versions.
+
+    Returns None when the registry holds more than ``max_versions`` versions;
+    the number of rows read is bounded by the check.
+    """
+    limit = max_versions * len(LAYERS) + 1
+    rows = weights.select("model_name", "version", "layer", "activation", "weights", "bias").limit(limit).collect()
+    if len(rows) >= limit:
+        return None
+    models: dict = {}
+    for r in rows:
+        models.setdefault((r.model_name, int(r.version)), {})[int(r.layer)] = (r.weights, r.bias, r.activation)
+    return {k: [v[layer] for layer in LAYERS] for k, v in models.items() if set(v) >= set(LAYERS)}
+
+
+def _activate_literal(z: F.Column, activation: str) -> F.Column:
+    if activation == "relu":
+        return F.greatest(z, F.lit(0.0))
+    if activation == "sigmoid":
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+    if activation == "tanh":
+        return F.tanh(z)
+    return z
+
+
+def forward_literal(rows: DataFrame, models: dict, features: str = "features", version_of=None) -> DataFrame:
+    """Add ``probability`` by unrolled literal arithmetic, one projection per layer.
+
+    ``version_of`` maps a model key to the condition that selects it on a row;
+    with a single model no condition is needed.
+    """
+    keys = list(models)
+    width = FEATURE_WIDTH
+    inputs = [F.get(F.col(features), i) for i in range(width)]
+    out = rows
+    prev_cols: list[str] = []
+    for layer in range(len(LAYERS)):
+        units = len(models[keys[0]][layer][1])
+        exprs = []
+        for j in range(units):
+            branches = []
+            for key in keys:
+                w, b, act = models[key][layer]
+                xs = inputs if layer == 0 else [F.col(c) for c in prev_cols]
+                z = F.lit(float(b[j]))
+                for i, x in enumerate(xs):
+                    z = z + x * F.lit(float(w[i][j]))
+                branches.append((key, _activate_literal(z, act)))
+            if len(branches) == 1 or version_of is None:
+                expr = branches[0][1]
+            else:
+                expr = None
+                for key, e in branches:
+                    expr = F.when(version_of(key), e) if expr is None else expr.when(version_of(key), e)
+            exprs.append(expr.alias(f"_l{layer}_{j}"))
+        out = out.select("*", *exprs)
+        if prev_cols:
+            out = out.drop(*prev_cols)
+        prev_cols = [f"_l{layer}_{j}" for j in range(units)]
+    return out.withColumnRenamed(prev_cols[0], "probability")
 
 
 def model_table(weights: DataFrame) -> DataFrame:
@@ -60,37 +128,90 @@ def score_with_version(
     features: str = "features",
     strict: bool = True,
 ) -> DataFrame:
-    """Score every row with one (model_name, version); adds version, probability, predicted."""
+    """Score every row with one (model_name, version); adds probability and predicted."""
+    x = checked_features(features) if strict else F.col(features)
+    one = collect_models(weights.filter((F.col("model_name") == model_name) & (F.col("version") == version)))
+    if one:
+        out = forward_literal(rows.withColumn(features, x), one, features)
+        return out.withColumn("predicted", predicted_class(F.col("probability")))
     model = model_table(weights.filter((F.col("model_name") == model_name) & (F.col("version") == version)))
     model = broadcast_if_small(model.withColumnRenamed("model_name", "_model"), REGISTRY_BROADCAST_MAX_ROWS)
-    x = checked_features(features) if strict else F.col(features)
     keyed = rows.withColumn(features, x).withColumn("_model", F.lit(model_name))
     out = forward(keyed.join(model, "_model"), features).drop("_model")
     return out.withColumn("predicted", predicted_class(F.col("probability")))
 
 
-def score_by_served_version(
+def _is_version(name_col: str, version_col: str):
+    def cond(key) -> F.Column:
+        return (F.col(name_col) == F.lit(key[0])) & (F.col(version_col) == F.lit(key[1]))
+
+    return cond
+
+
+def with_known_version(
+    rows: DataFrame, weights: DataFrame, name_col: str = "model_name", version_col: str = "model_version"
+) -> DataFrame:
+    """Add ``_known``: the served (model name, version) has weights for every layer."""
+    models = collect_models(weights)
+    if models is not None:
+        cond = _is_version(name_col, version_col)
+        known = F.lit(False)
+        for key in models:
+            known = known | cond(key)
+        return rows.withColumn("_known", F.coalesce(known, F.lit(False)))
+    keys = model_table(weights).select(
+        F.col("model_name").alias(name_col), F.col("version").alias(version_col), F.lit(True).alias("_known")
+    )
+    joined = rows.join(broadcast_if_small(keys, REGISTRY_BROADCAST_MAX_ROWS), [name_col, version_col], "left")
+    return joined.withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
+
+
+def score_served(
     rows: DataFrame,
     weights: DataFrame,
-    version_col: str = "model_version",
-    name_col: str = "model_name",
     features: str = "features",
+    name_col: str = "model_name",
+    version_col: str = "model_version",
 ) -> DataFrame:
-    """Score each row with the weights of the version named on the row (inner join)."""
+    """Add ``probability`` from the version named on each row (null for unknown versions or features)."""
+    models = collect_models(weights)
+    if models:
+        return forward_literal(rows, models, features, version_of=_is_version(name_col, version_col))
     model = broadcast_if_small(
         model_table(weights).withColumnRenamed("model_name", name_col).withColumnRenamed("version", version_col),
         REGISTRY_BROADCAST_MAX_ROWS,
     )
-    out = forward(rows.join(model, [name_col, version_col]), features)
-    return out.withColumn("predicted", predicted_class(F.col("probability")))
+    return forward(rows.join(model, [name_col, version_col], "left"), features)
 
 
 def score_with_every_version(rows: DataFrame, weights: DataFrame, features: str = "features") -> DataFrame:
-    """Score each row with every registered version: one output row per (row, version).
+    """Score each row with every registered version of its model: one output row per (row, version).
 
-    The registry is small and size-checked, so the pairing is a broadcast
-    equi-join on the model name, not a shuffle of the rows.
+    With a small registry, one pass computes every version's probability as
+    literal arithmetic and a generator spreads them into rows, so the rows
+    are never joined or shuffled.  A large registry is paired by a broadcast
+    equi-join on the model name.
     """
+    models = collect_models(weights)
+    if models:
+        staged = rows
+        entries, cols = [], []
+        for k, (key, layers) in enumerate(models.items()):
+            staged = forward_literal(staged, {key: layers}, features).withColumnRenamed("probability", f"_p{k}")
+            entries.append(
+                F.struct(
+                    F.lit(key[0]).alias("_name"),
+                    F.lit(key[1]).cast("long").alias("version"),
+                    F.col(f"_p{k}").alias("probability"),
+                )
+            )
+            cols.append(f"_p{k}")
+        spread = staged.select("*", F.explode(F.array(*entries)).alias("_e")).drop(*cols)
+        kept = [c for c in spread.columns if c != "_e"]
+        out = spread.filter(F.col("_e._name") == F.col("model_name")).select(
+            *kept, F.col("_e.version").alias("version"), F.col("_e.probability").alias("probability")
+        )
+        return out.withColumn("predicted", predicted_class(F.col("probability")))
     model = broadcast_if_small(model_table(weights), REGISTRY_BROADCAST_MAX_ROWS)
     out = forward(rows.join(model, "model_name"), features)
     return out.withColumn("predicted", predicted_class(F.col("probability")))

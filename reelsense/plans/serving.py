@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from reelsense.functions.network import bce
 from reelsense.functions.text import utc_day
-from reelsense.operators.broadcast import broadcast_if_small
 from reelsense.operators.dedupe import distinct_requests
 from reelsense.operators.drift import SCORE_FEATURES, bin_counts, psi
-from reelsense.operators.scoring import REGISTRY_BROADCAST_MAX_ROWS, forward, model_table, score_with_every_version
+from reelsense.operators.scoring import score_served, score_with_every_version, score_with_version, with_known_version
 from reelsense.operators.validation import request_reason
 from reelsense.sources.tables import read_table
 
@@ -34,18 +33,15 @@ DISTINCT_RSD = 0.01
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged request once, with its failing check (``reason``) and, if scorable, its score.
 
-    One broadcast join with the pivoted registry both tells whether the served
-    version is known and brings its weights for the forward pass.
+    The served version's weights are unrolled into literal arithmetic (the
+    registry is small and size-checked), so validation and scoring add no
+    join and stay inside code generation.
     """
     requests = distinct_requests(read_table(spark, data_dir, "scoring_requests"))
     weights = read_table(spark, data_dir, "model_weights")
-    models = broadcast_if_small(
-        model_table(weights).withColumnRenamed("version", "model_version"), REGISTRY_BROADCAST_MAX_ROWS
-    )
-    joined = requests.join(models, ["model_name", "model_version"], "left")
-    checked = joined.withColumn("reason", request_reason(F.col("w1").isNotNull()))
+    checked = with_known_version(requests, weights).withColumn("reason", request_reason(F.col("_known"))).drop("_known")
     safe = checked.withColumn("features", F.when(F.col("reason").isNull(), F.col("features")))
-    scored = forward(safe, "features")
+    scored = score_served(safe, weights, "features")
     return scored.withColumn(
         "predicted", F.when(F.col("reason").isNull(), (F.col("probability") > 0.5).cast("int"))
     ).withColumn("probability", F.when(F.col("reason").isNull(), F.col("probability")))
@@ -226,12 +222,10 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         raise ValueError(f"{MODEL_NAME} has {len(prod)} Production versions")
     prod_version = int(prod[0].version)
     rows = _scored_labelled(spark, data_dir).select("request_id", "features", "label")
-    prod_models = broadcast_if_small(
-        model_table(weights.filter((F.col("model_name") == MODEL_NAME) & (F.col("version") == prod_version))).drop("version"),
-        REGISTRY_BROADCAST_MAX_ROWS,
+    with_prod = score_with_version(
+        rows.withColumn("model_name", F.lit(MODEL_NAME)), weights, MODEL_NAME, prod_version, strict=False
     )
-    with_prod = forward(rows.withColumn("model_name", F.lit(MODEL_NAME)).join(prod_models, "model_name"), "features")
-    with_prod = with_prod.withColumn("prod_predicted", (F.col("probability") > 0.5).cast("int")).drop("probability")
+    with_prod = with_prod.withColumnRenamed("predicted", "prod_predicted").drop("probability")
     scored = score_with_every_version(with_prod, weights)
     stages = versions.select("model_name", "version", "stage")
     return (

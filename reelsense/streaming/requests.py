@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from reelsense.functions.network import bce
 from reelsense.functions.text import utc_day
-from reelsense.operators.broadcast import broadcast_if_small
 from reelsense.operators.drift import long_bins, psi
-from reelsense.operators.scoring import REGISTRY_BROADCAST_MAX_ROWS, forward, model_table
+from reelsense.operators.scoring import score_served, with_known_version
 from reelsense.operators.validation import request_reason
 from reelsense.sources.tables import read_stream_table
 from reelsense.streaming.reviews import StreamPaths
@@ -132,11 +131,9 @@ def join_feedback_stream(
 
 def _scored(stream: DataFrame, weights: DataFrame) -> DataFrame:
     """Stream rows with their failing check and, when scorable, the served version's probability."""
-    models = broadcast_if_small(model_table(weights).withColumnRenamed("version", "model_version"), REGISTRY_BROADCAST_MAX_ROWS)
-    joined = stream.join(models, ["model_name", "model_version"], "left")
-    checked = joined.withColumn("reason", request_reason(F.col("w1").isNotNull()))
+    checked = with_known_version(stream, weights).withColumn("reason", request_reason(F.col("_known"))).drop("_known")
     safe = checked.withColumn("features", F.when(F.col("reason").isNull(), F.col("features")))
-    return forward(safe, "features")
+    return score_served(safe, weights, "features")
 
 
 def monitor_accuracy_stream(

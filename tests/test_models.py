@@ -143,3 +143,22 @@ def test_registry_promote_and_register(spark):
 def test_smoke_score(spark):
     row = models.production_smoke_score(spark, data_dir("sf0.001")).collect()[0]
     assert row.probability is not None and 0 < row.probability < 1
+
+
+def test_unrolled_scoring_equals_array_scoring(spark):
+    from reelsense.operators import scoring
+
+    d = data_dir("sf0.01")
+    weights = read_table(spark, d, "model_weights")
+    rows = (
+        read_table(spark, d, "scoring_requests")
+        .dropDuplicates(["request_id"])
+        .filter(F.size("features") == 4)
+        .filter(F.forall("features", lambda v: v.isNotNull() & ~F.isnan(v)))
+    )
+    literal = {r.request_id: r.probability for r in scoring.score_served(rows, weights).collect()}
+    models = scoring.model_table(weights).withColumnRenamed("version", "model_version")
+    arrays = {r.request_id: r.probability for r in scoring.forward(rows.join(models, ["model_name", "model_version"], "left")).collect()}
+    assert literal.keys() == arrays.keys()
+    for k, p in arrays.items():
+        assert (p is None and literal[k] is None) or abs(p - literal[k]) < 1e-12
