@@ -1,11 +1,12 @@
 """Score rows with registered model weights, entirely in Spark expressions.
 
-A registry holds a handful of versions of 369 numbers each.  After a size
-check, their weights are unrolled into literal arithmetic: one projection per
-layer, each unit a sum of products, with a ``CASE`` on the served version.
-That keeps the forward pass inside whole-stage code generation.  A registry
-larger than the check allows is pivoted to one row per version instead, joined
-to the rows and evaluated with array expressions.
+A model version is 369 numbers.  Scoring with one version unrolls them into
+literal arithmetic, one projection per layer with each unit a sum of
+products, which whole-stage code generation compiles into tight loops.
+Scoring rows that name their own version (or with every version) pivots the
+registry to one row per version, broadcasts it after a size check, and
+evaluates the layers as array expressions: unrolling several versions into
+one expression would outgrow what code generation can compile.
 """
 
 from __future__ import annotations
@@ -50,41 +51,27 @@ def _activate_literal(z: F.Column, activation: str) -> F.Column:
     return z
 
 
-def forward_literal(rows: DataFrame, models: dict, features: str = "features", version_of=None) -> DataFrame:
-    """Add ``probability`` by unrolled literal arithmetic, one projection per layer.
-
-    ``version_of`` maps a model key to the condition that selects it on a row;
-    with a single model no condition is needed.
-    """
-    keys = list(models)
-    width = FEATURE_WIDTH
-    inputs = [F.get(F.col(features), i) for i in range(width)]
+def forward_literal(rows: DataFrame, models: dict, features: str = "features") -> DataFrame:
+    """Add ``probability`` from one model's weights as literal arithmetic, one projection per layer."""
+    if len(models) != 1:
+        raise ValueError("literal scoring takes exactly one model version")
+    (layers,) = models.values()
     out = rows
-    prev_cols: list[str] = []
-    for layer in range(len(LAYERS)):
-        units = len(models[keys[0]][layer][1])
+    prev: list[F.Column] = [F.get(F.col(features), i) for i in range(FEATURE_WIDTH)]
+    names: list[str] = []
+    for layer, (w, b, act) in enumerate(layers):
         exprs = []
-        for j in range(units):
-            branches = []
-            for key in keys:
-                w, b, act = models[key][layer]
-                xs = inputs if layer == 0 else [F.col(c) for c in prev_cols]
-                z = F.lit(float(b[j]))
-                for i, x in enumerate(xs):
-                    z = z + x * F.lit(float(w[i][j]))
-                branches.append((key, _activate_literal(z, act)))
-            if len(branches) == 1 or version_of is None:
-                expr = branches[0][1]
-            else:
-                expr = None
-                for key, e in branches:
-                    expr = F.when(version_of(key), e) if expr is None else expr.when(version_of(key), e)
-            exprs.append(expr.alias(f"_l{layer}_{j}"))
+        for j in range(len(b)):
+            z = F.lit(float(b[j]))
+            for i, x in enumerate(prev):
+                z = z + x * F.lit(float(w[i][j]))
+            exprs.append(_activate_literal(z, act).alias(f"_l{layer}_{j}"))
         out = out.select("*", *exprs)
-        if prev_cols:
-            out = out.drop(*prev_cols)
-        prev_cols = [f"_l{layer}_{j}" for j in range(units)]
-    return out.withColumnRenamed(prev_cols[0], "probability")
+        if names:
+            out = out.drop(*names)
+        names = [f"_l{layer}_{j}" for j in range(len(b))]
+        prev = [F.col(n) for n in names]
+    return out.withColumnRenamed(names[0], "probability")
 
 
 def model_table(weights: DataFrame) -> DataFrame:
@@ -174,9 +161,6 @@ def score_served(
     version_col: str = "model_version",
 ) -> DataFrame:
     """Add ``probability`` from the version named on each row (null for unknown versions or features)."""
-    models = collect_models(weights)
-    if models:
-        return forward_literal(rows, models, features, version_of=_is_version(name_col, version_col))
     model = broadcast_if_small(
         model_table(weights).withColumnRenamed("model_name", name_col).withColumnRenamed("version", version_col),
         REGISTRY_BROADCAST_MAX_ROWS,
@@ -187,31 +171,9 @@ def score_served(
 def score_with_every_version(rows: DataFrame, weights: DataFrame, features: str = "features") -> DataFrame:
     """Score each row with every registered version of its model: one output row per (row, version).
 
-    With a small registry, one pass computes every version's probability as
-    literal arithmetic and a generator spreads them into rows, so the rows
-    are never joined or shuffled.  A large registry is paired by a broadcast
-    equi-join on the model name.
+    The registry is small and size-checked, so the pairing is a broadcast
+    equi-join on the model name, not a shuffle of the rows.
     """
-    models = collect_models(weights)
-    if models:
-        staged = rows
-        entries, cols = [], []
-        for k, (key, layers) in enumerate(models.items()):
-            staged = forward_literal(staged, {key: layers}, features).withColumnRenamed("probability", f"_p{k}")
-            entries.append(
-                F.struct(
-                    F.lit(key[0]).alias("_name"),
-                    F.lit(key[1]).cast("long").alias("version"),
-                    F.col(f"_p{k}").alias("probability"),
-                )
-            )
-            cols.append(f"_p{k}")
-        spread = staged.select("*", F.explode(F.array(*entries)).alias("_e")).drop(*cols)
-        kept = [c for c in spread.columns if c != "_e"]
-        out = spread.filter(F.col("_e._name") == F.col("model_name")).select(
-            *kept, F.col("_e.version").alias("version"), F.col("_e.probability").alias("probability")
-        )
-        return out.withColumn("predicted", predicted_class(F.col("probability")))
     model = broadcast_if_small(model_table(weights), REGISTRY_BROADCAST_MAX_ROWS)
     out = forward(rows.join(model, "model_name"), features)
     return out.withColumn("predicted", predicted_class(F.col("probability")))
