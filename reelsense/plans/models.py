@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -213,10 +211,6 @@ def register_trained_model(spark: SparkSession, data_dir: str, shard_rows: int |
     return registry.layer_rows(MODEL_NAME, version)
 
 
-def holdout_size(n: int, share: float = 0.2) -> int:
-    return math.ceil(round(share * n, 9))
-
-
 RETRAIN_SCHEMA = "role string, version bigint, holdout_n bigint, loss double, accuracy double, promoted boolean"
 
 
