@@ -53,26 +53,29 @@ def test_upsert_equals_full_build_with_stored_vocabulary(spark):
     assert sorted(map(tuple, spark.table("default.test_live").collect())) == before
 
 
-def test_ingest_and_quarantine_cover_every_delivery(spark):
-    for scale in ("sf0.01",):
-        d = data_dir(scale)
-        good = reviews.ingest_review_files(spark, d, "default.test_bronze")
-        bad = reviews.quarantine_invalid_reviews(spark, d)
-        distinct = read_table(spark, d, "reviews").select("review_id", "ingested_at").distinct()
-        keys = good.select("review_id", "ingested_at").unionByName(bad.select("review_id", "ingested_at"))
-        assert keys.count() == distinct.count() == keys.distinct().count()
-        again = reviews.ingest_review_files(spark, d, "default.test_bronze")
-        assert again.count() == good.count()
-
-
-def test_dedupe_reviews_one_row_per_key(spark):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_and_quarantine_cover_every_delivery(spark, scale):
+    d = data_dir(scale)
+    table = f"default.test_bronze_{scale.replace('.', '_')}"
+    good = reviews.ingest_review_files(spark, d, table)
+    bad = reviews.quarantine_invalid_reviews(spark, d)
+    distinct = read_table(spark, d, "reviews").select("review_id", "ingested_at").distinct()
+    keys = good.select("review_id", "ingested_at").unionByName(bad.select("review_id", "ingested_at"))
+    assert keys.count() == distinct.count() == keys.distinct().count()
+    again = reviews.ingest_review_files(spark, d, table)
+    assert again.count() == good.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dedupe_reviews_one_row_per_key(spark, scale):
+    d = data_dir(scale)
     rows = reviews.dedupe_reviews(spark, d)
     assert rows.count() == read_table(spark, d, "reviews").select("review_id").distinct().count()
 
 
-def test_request_checks_cover_every_request(spark):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_request_checks_cover_every_request(spark, scale):
+    d = data_dir(scale)
     ok = serving.score_request_log(spark, d).select("request_id")
     bad = serving.validate_requests(spark, d).select("request_id")
     total = read_table(spark, d, "scoring_requests").select("request_id").distinct().count()
