@@ -22,7 +22,11 @@ CASES = [
     ("review_key_conflicts", reviews.review_key_conflicts, reviews.REVIEW_KEY_CONFLICTS_SQL),
     ("quarantine_invalid_reviews", reviews.quarantine_invalid_reviews, reviews.QUARANTINED_DELIVERIES_SQL),
     ("decode_text", reviews.decode_text, reviews.DECODED_DELIVERIES_SQL),
-    ("ingest_review_files", lambda s, d: reviews.ingest_review_files(s, d, "default.oracle_bronze"), reviews.INGESTED_DELIVERIES_SQL),
+    (
+        "ingest_review_files",
+        lambda s, d: reviews.ingest_review_files(s, d, "default.oracle_bronze_" + d.rstrip("/").split("/")[-1].replace(".", "_")),
+        reviews.INGESTED_DELIVERIES_SQL,
+    ),
     ("kfold_assign", features.kfold_assign, features.HASH_FOLDS_SQL),
     ("kfold_assign_exact", features.kfold_assign_exact, features.EXACT_FOLDS_SQL),
     ("holdout_split", features.holdout_split, features.HOLDOUT_SQL),
@@ -51,18 +55,19 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck():
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def duck(request):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir('sf0.01')}/{t}.parquet')")
-    yield con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(request.param)}/{t}.parquet')")
+    yield con, request.param
     con.close()
 
 
 @pytest.mark.parametrize("name, job, sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, duck, name, job, sql):
-    got = job(spark, data_dir("sf0.01"))
-    expected = duck.execute(sql).fetchall()
+    con, scale = duck
+    got = job(spark, data_dir(scale))
+    expected = con.execute(sql).fetchall()
     assert _rows(got.collect()) == _rows(expected)
