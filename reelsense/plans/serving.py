@@ -359,3 +359,59 @@ SELECT feature, sum((cs - bs) * ln(cs / bs)) AS psi, sum((cs - bs) * ln(cs / bs)
        CAST(any_value(baseline_n) AS BIGINT) AS baseline_n, CAST(any_value(current_n) AS BIGINT) AS current_n
 FROM shares GROUP BY feature
 """
+
+SCORED_REQUESTS_SQL = f"""
+WITH ok AS (
+    SELECT r.* FROM (SELECT DISTINCT ON (request_id) * FROM scoring_requests) r
+    JOIN ({REQUEST_CHECKS_SQL}) c USING (request_id) WHERE c.reason IS NULL
+),
+cells AS (
+    SELECT model_name, version, layer, activation, i, j, weights[i][j] AS w, bias[j] AS b
+    FROM model_weights, range(1, len(weights) + 1) a(i), range(1, len(bias) + 1) b(j)
+),
+x0 AS (SELECT request_id, model_name, model_version AS version, k AS i, features[k] AS v FROM ok, range(1, 5) t(k)),
+h1 AS (
+    SELECT x.request_id, x.model_name, x.version, c.j AS i,
+           greatest(sum(x.v * c.w) + any_value(c.b), 0) AS v
+    FROM x0 x JOIN cells c ON c.model_name = x.model_name AND c.version = x.version AND c.layer = 1 AND c.i = x.i
+    GROUP BY ALL
+),
+h2 AS (
+    SELECT x.request_id, x.model_name, x.version, c.j AS i,
+           greatest(sum(x.v * c.w) + any_value(c.b), 0) AS v
+    FROM h1 x JOIN cells c ON c.model_name = x.model_name AND c.version = x.version AND c.layer = 2 AND c.i = x.i
+    GROUP BY ALL
+),
+out AS (
+    SELECT x.request_id, 1 / (1 + exp(-(sum(x.v * c.w) + any_value(c.b)))) AS probability
+    FROM h2 x JOIN cells c ON c.model_name = x.model_name AND c.version = x.version AND c.layer = 3 AND c.i = x.i
+    GROUP BY x.request_id
+)
+SELECT ok.request_id, ok.ts, ok.model_version, out.probability, CAST(out.probability > 0.5 AS INTEGER) AS predicted
+FROM ok JOIN out USING (request_id)
+"""
+
+CLIENT_DAILY_USAGE_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM scoring_requests),
+c AS ({REQUEST_CHECKS_SQL}),
+s AS ({SCORED_REQUESTS_SQL})
+SELECT r.client_id, CAST(timezone('UTC', r.ts) AS DATE) AS day, count(*) AS requests,
+       count(c.reason) AS invalid, avg(s.predicted) AS positive_rate
+FROM r JOIN c USING (request_id) LEFT JOIN s USING (request_id)
+GROUP BY 1, 2
+"""
+
+SERVED_VERSION_METRICS_SQL = f"""
+WITH s AS ({SCORED_REQUESTS_SQL}),
+l AS (SELECT request_id, label FROM ({FINAL_FEEDBACK_SQL}))
+SELECT s.model_version, count(*) AS n,
+       count(*) FILTER (WHERE l.label = 0 AND s.predicted = 0) AS tn,
+       count(*) FILTER (WHERE l.label = 0 AND s.predicted = 1) AS fp,
+       count(*) FILTER (WHERE l.label = 1 AND s.predicted = 0) AS fn,
+       count(*) FILTER (WHERE l.label = 1 AND s.predicted = 1) AS tp,
+       avg(CAST(s.predicted = l.label AS DOUBLE)) AS accuracy,
+       avg(-(l.label * ln(least(greatest(s.probability, 1e-7), 1 - 1e-7))
+             + (1 - l.label) * ln(1 - least(greatest(s.probability, 1e-7), 1 - 1e-7)))) AS loss
+FROM s JOIN l USING (request_id)
+GROUP BY s.model_version
+"""

@@ -36,6 +36,9 @@ CASES = [
     ("serving_latency_daily", serving.serving_latency_daily, serving.SERVING_LATENCY_DAILY_SQL),
     ("validate_requests", serving.validate_requests, serving.UNSCORABLE_REQUESTS_SQL),
     ("detect_drift", serving.detect_drift, serving.FEATURE_DRIFT_SQL),
+    ("score_request_log", serving.score_request_log, serving.SCORED_REQUESTS_SQL),
+    ("client_daily_usage", serving.client_daily_usage, serving.CLIENT_DAILY_USAGE_SQL),
+    ("metrics_by_model_version", serving.metrics_by_model_version, serving.SERVED_VERSION_METRICS_SQL),
 ]
 
 
