@@ -415,3 +415,21 @@ SELECT s.model_version, count(*) AS n,
 FROM s JOIN l USING (request_id)
 GROUP BY s.model_version
 """
+
+DAILY_VERSION_MONITOR_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM scoring_requests),
+c AS ({REQUEST_CHECKS_SQL}),
+s AS ({SCORED_REQUESTS_SQL}),
+l AS (SELECT request_id, label FROM ({FINAL_FEEDBACK_SQL})),
+j AS (
+    SELECT r.ts, r.model_version, c.reason, s.probability, s.predicted,
+           CASE WHEN s.request_id IS NOT NULL THEN l.label END AS label
+    FROM r JOIN c USING (request_id) LEFT JOIN s USING (request_id) LEFT JOIN l USING (request_id)
+)
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, model_version, count(*) AS requests, count(reason) AS invalid,
+       avg(predicted) AS positive_rate, count(label) AS labelled,
+       avg(CASE WHEN label IS NOT NULL THEN -(label * ln(least(greatest(probability, 1e-7), 1 - 1e-7))
+             + (1 - label) * ln(1 - least(greatest(probability, 1e-7), 1 - 1e-7))) END) AS loss,
+       avg(CASE WHEN label IS NOT NULL THEN CAST(predicted = label AS DOUBLE) END) AS accuracy
+FROM j GROUP BY 1, 2
+"""

@@ -39,6 +39,7 @@ CASES = [
     ("score_request_log", serving.score_request_log, serving.SCORED_REQUESTS_SQL),
     ("client_daily_usage", serving.client_daily_usage, serving.CLIENT_DAILY_USAGE_SQL),
     ("metrics_by_model_version", serving.metrics_by_model_version, serving.SERVED_VERSION_METRICS_SQL),
+    ("monitor_model_performance", serving.monitor_model_performance, serving.DAILY_VERSION_MONITOR_SQL),
 ]
 
 
