@@ -433,3 +433,33 @@ SELECT CAST(timezone('UTC', ts) AS DATE) AS day, model_version, count(*) AS requ
        avg(CASE WHEN label IS NOT NULL THEN CAST(predicted = label AS DOUBLE) END) AS accuracy
 FROM j GROUP BY 1, 2
 """
+
+PREDICTION_DRIFT_SQL = f"""
+WITH s AS ({SCORED_REQUESTS_SQL}),
+vals AS (
+    SELECT model_version,
+           CASE WHEN ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2026-02-01 00:00:00+00' THEN 'b'
+                WHEN ts >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-04-01 00:00:00+00' THEN 'c' END AS side,
+           least(greatest(floor(CAST(probability AS DECIMAL(38, 18)) * 10), 0), 9) AS bin
+    FROM s
+),
+counts AS (SELECT model_version, side, bin, count(*) AS n FROM vals WHERE side IS NOT NULL GROUP BY ALL),
+totals AS (SELECT model_version, side, sum(n) AS total FROM counts GROUP BY ALL),
+versions AS (
+    SELECT model_version FROM totals GROUP BY model_version HAVING count(DISTINCT side) = 2
+),
+grid AS (SELECT model_version, bin FROM versions, range(10) t(bin)),
+shares AS (
+    SELECT g.model_version, g.bin,
+           greatest(coalesce(b.n, 0) / tb.total, 1e-6) AS bs, greatest(coalesce(c.n, 0) / tc.total, 1e-6) AS cs,
+           tb.total AS baseline_n, tc.total AS current_n
+    FROM grid g
+    JOIN totals tb ON tb.model_version = g.model_version AND tb.side = 'b'
+    JOIN totals tc ON tc.model_version = g.model_version AND tc.side = 'c'
+    LEFT JOIN counts b ON b.model_version = g.model_version AND b.bin = g.bin AND b.side = 'b'
+    LEFT JOIN counts c ON c.model_version = g.model_version AND c.bin = g.bin AND c.side = 'c'
+)
+SELECT model_version, sum((cs - bs) * ln(cs / bs)) AS psi, sum((cs - bs) * ln(cs / bs)) >= 0.2 AS drifted,
+       CAST(any_value(baseline_n) AS BIGINT) AS baseline_n, CAST(any_value(current_n) AS BIGINT) AS current_n
+FROM shares GROUP BY model_version
+"""

@@ -40,6 +40,7 @@ CASES = [
     ("client_daily_usage", serving.client_daily_usage, serving.CLIENT_DAILY_USAGE_SQL),
     ("metrics_by_model_version", serving.metrics_by_model_version, serving.SERVED_VERSION_METRICS_SQL),
     ("monitor_model_performance", serving.monitor_model_performance, serving.DAILY_VERSION_MONITOR_SQL),
+    ("prediction_drift", serving.prediction_drift, serving.PREDICTION_DRIFT_SQL),
 ]
 
 
