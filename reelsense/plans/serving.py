@@ -463,3 +463,50 @@ SELECT model_version, sum((cs - bs) * ln(cs / bs)) AS psi, sum((cs - bs) * ln(cs
        CAST(any_value(baseline_n) AS BIGINT) AS baseline_n, CAST(any_value(current_n) AS BIGINT) AS current_n
 FROM shares GROUP BY model_version
 """
+
+VERSION_COMPARISON_SQL = f"""
+WITH s AS ({SCORED_REQUESTS_SQL}),
+l AS (SELECT request_id, label FROM ({FINAL_FEEDBACK_SQL})),
+ok AS (
+    SELECT r.request_id, r.model_name, r.features, l.label
+    FROM (SELECT DISTINCT ON (request_id) * FROM scoring_requests) r
+    JOIN s USING (request_id) JOIN l USING (request_id)
+),
+complete AS (
+    SELECT model_name, version FROM model_weights GROUP BY model_name, version
+    HAVING count(DISTINCT layer) FILTER (WHERE layer IN (1, 2, 3)) = 3
+),
+cells AS (
+    SELECT w.model_name, w.version, w.layer, w.activation, i, j, w.weights[i][j] AS w, w.bias[j] AS b
+    FROM model_weights w JOIN complete USING (model_name, version), range(1, len(w.weights) + 1) a(i), range(1, len(w.bias) + 1) b(j)
+),
+x0 AS (SELECT request_id, model_name, k AS i, features[k] AS v FROM ok, range(1, 5) t(k)),
+h1 AS (
+    SELECT x.request_id, c.model_name, c.version, c.j AS i, greatest(sum(x.v * c.w) + any_value(c.b), 0) AS v
+    FROM x0 x JOIN cells c ON c.model_name = x.model_name AND c.layer = 1 AND c.i = x.i
+    GROUP BY ALL
+),
+h2 AS (
+    SELECT x.request_id, x.model_name, x.version, c.j AS i, greatest(sum(x.v * c.w) + any_value(c.b), 0) AS v
+    FROM h1 x JOIN cells c ON c.model_name = x.model_name AND c.version = x.version AND c.layer = 2 AND c.i = x.i
+    GROUP BY ALL
+),
+out AS (
+    SELECT x.request_id, x.model_name, x.version, 1 / (1 + exp(-(sum(x.v * c.w) + any_value(c.b)))) AS p
+    FROM h2 x JOIN cells c ON c.model_name = x.model_name AND c.version = x.version AND c.layer = 3 AND c.i = x.i
+    GROUP BY ALL
+),
+prod AS (
+    SELECT request_id, CAST(p > 0.5 AS INTEGER) AS prod_pred FROM out
+    WHERE model_name = 'sentiment_classifier' AND version = (
+        SELECT version FROM model_versions WHERE model_name = 'sentiment_classifier' AND stage = 'Production'
+    )
+)
+SELECT out.version, mv.stage, count(*) AS n,
+       avg(-(l.label * ln(least(greatest(out.p, 1e-7), 1 - 1e-7)) + (1 - l.label) * ln(1 - least(greatest(out.p, 1e-7), 1 - 1e-7)))) AS loss,
+       avg(CAST(CAST(out.p > 0.5 AS INTEGER) = l.label AS DOUBLE)) AS accuracy,
+       avg(CAST(CAST(out.p > 0.5 AS INTEGER) = prod.prod_pred AS DOUBLE)) AS agreement
+FROM out JOIN l USING (request_id) JOIN prod USING (request_id)
+LEFT JOIN model_versions mv ON mv.model_name = out.model_name AND mv.version = out.version
+GROUP BY out.version, mv.stage
+"""

@@ -41,6 +41,7 @@ CASES = [
     ("metrics_by_model_version", serving.metrics_by_model_version, serving.SERVED_VERSION_METRICS_SQL),
     ("monitor_model_performance", serving.monitor_model_performance, serving.DAILY_VERSION_MONITOR_SQL),
     ("prediction_drift", serving.prediction_drift, serving.PREDICTION_DRIFT_SQL),
+    ("compare_model_versions", serving.compare_model_versions, serving.VERSION_COMPARISON_SQL),
 ]
 
 
