@@ -297,3 +297,17 @@ def training_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_table(spark, data_dir, "reviews").filter(F.col("split") == "train")
     checked = latest_reviews(reviews).withColumn("reason", training_reason())
     return checked.filter(F.col("reason").isNotNull()).select("review_id", "ingested_at", "label", "source_file", "reason")
+
+TRAINING_MATRIX_SHAPE_SQL = f"""
+SELECT count(*) AS n_rows, count(labels) AS n_labels, CAST(CASE WHEN count(*) > 0 THEN 4 ELSE 0 END AS INTEGER) AS n_features
+FROM ({FEATURE_KEYS_SQL})
+"""
+
+TRAINING_QUARANTINE_SQL = """
+SELECT review_id, ingested_at, label, source_file,
+       CASE WHEN text IS NOT NULL AND try(decode(text)) IS NULL THEN 'invalid_utf8' ELSE 'bad_label' END AS reason
+FROM (
+    SELECT * FROM reviews WHERE split = 'train'
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1
+) WHERE (text IS NOT NULL AND try(decode(text)) IS NULL) OR label IS NULL OR label NOT IN (0, 1)
+"""

@@ -31,6 +31,8 @@ CASES = [
     ("kfold_assign_exact", features.kfold_assign_exact, features.EXACT_FOLDS_SQL),
     ("holdout_split", features.holdout_split, features.HOLDOUT_SQL),
     ("fold_label_counts", features.fold_label_counts, features.FOLD_LABEL_COUNTS_SQL),
+    ("dataset_shape", features.dataset_shape, features.TRAINING_MATRIX_SHAPE_SQL),
+    ("training_quarantine", features.training_quarantine, features.TRAINING_QUARANTINE_SQL),
     ("dedupe_feedback", serving.dedupe_feedback, serving.FINAL_FEEDBACK_SQL),
     ("label_coverage", serving.label_coverage, serving.LABEL_COVERAGE_SQL),
     ("serving_latency_daily", serving.serving_latency_daily, serving.SERVING_LATENCY_DAILY_SQL),
