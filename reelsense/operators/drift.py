@@ -29,7 +29,8 @@ SCORE_FEATURES: Mapping[str, tuple[int, float, float]] = {
 
 def bin_of(x: Column, lo: float, hi: float, bins: int = BINS) -> Column:
     """The 0-based equal-width bin of ``x`` over [lo, hi], clamped to the end bins."""
-    xd = x.cast("decimal(38,18)")
+    # Clamped as a double: a huge value has no decimal of this scale.
+    xd = F.least(F.greatest(x.cast("double"), F.lit(float(lo))), F.lit(float(hi))).cast("decimal(38,18)")
     raw = F.floor((xd - F.lit(lo).cast("decimal(38,18)")) * F.lit(bins) / F.lit(hi - lo).cast("decimal(38,18)"))
     return F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)).cast("int")
 

@@ -12,7 +12,7 @@ from reelsense.operators.metrics import confusion_cells, loss_accuracy_columns
 from reelsense.operators.scoring import score_with_every_version, score_with_version
 from reelsense.operators.splits import holdout_split as assign_holdout
 from reelsense.operators.splits import kfold_assign as assign_folds
-from reelsense.operators.training import Run, TrainConfig, TrainResult, layer_rows, train_network
+from reelsense.operators.training import MAX_TRAIN_ROWS, Run, TrainConfig, TrainResult, layer_rows, train_network
 from reelsense.plans.features import build_feature_table, feature_matrix, to_feature_matrix
 from reelsense.sources.feature_store import FEATURE_TABLE, read_feature_table
 from reelsense.sources.registry import MODEL_NAME, PRODUCTION, ModelRegistry, RegistryError, layers_to_rows
@@ -33,7 +33,11 @@ def resolve_production(versions: DataFrame, weights: DataFrame, model_name: str
     rows = versions.filter((F.col("model_name") == model_name) & (F.col("stage") == PRODUCTION)).select("version").distinct().limit(2).collect()
     if len(rows) != 1:
         raise RegistryError(f"{model_name} has {len(rows) or 'no'} Production versions")
-    version = int(rows[0].version)
+    return require_weights(weights, int(rows[0].version), model_name)
+
+
+def require_weights(weights: DataFrame, version: int, model_name: str = MODEL_NAME) -> int:
+    """``version``, after checking that weights for layers 1 to 3 are registered for it."""
     layers = {int(r.layer) for r in weights.filter((F.col("model_name") == model_name) & (F.col("version") == version)).select("layer").distinct().collect()}
     if not {1, 2, 3} <= layers:
         raise RegistryError(f"{model_name} v{version} lacks layer weights")
@@ -47,7 +51,7 @@ def _registry_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 def batch_score(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Probability and class for every feature row from one registered version (Production by default)."""
     versions, weights = _registry_inputs(spark, data_dir)
-    version = resolve_production(versions, weights) if version is None else version
+    version = resolve_production(versions, weights) if version is None else require_weights(weights, version)
     scored = score_with_version(feature_matrix(spark, data_dir), weights, MODEL_NAME, version)
     return scored.select("review_id", F.lit(version).cast("long").alias("version"), "probability", "predicted")
 
@@ -109,31 +113,27 @@ def _layers_frame(spark: SparkSession, params: np.ndarray) -> DataFrame:
     return spark.createDataFrame(layer_rows(params), LAYER_SCHEMA)
 
 
-def train_classifier(spark: SparkSession, data_dir: str, shard_rows: int | None = None) -> DataFrame:
+def train_classifier(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
     """Fit the network with Nesterov SGD (batch 20, 30 epochs) on every feature row; its layer rows."""
     rows = feature_matrix(spark, data_dir).filter(F.col("label").isNotNull())
-    result = train_network(rows, NESTEROV, [Run(0)], **_shards(shard_rows))
+    result = train_network(rows, NESTEROV, [Run(0)], max_train_rows=max_train_rows)
     return _layers_frame(spark, result.params(0))
 
 
-def _shards(shard_rows: int | None) -> dict:
-    return {} if shard_rows is None else {"shard_rows": shard_rows}
-
-
 def _holdout_rows(matrix: DataFrame) -> DataFrame:
     """Fold 1 marks the holdout, fold 0 the training part."""
     split = assign_holdout(matrix, "review_id")
     return split.withColumn("fold", F.col("is_holdout").cast("int")).drop("is_holdout")
 
 
-def train_classifier_adam(spark: SparkSession, data_dir: str, shard_rows: int | None = None) -> DataFrame:
+def train_classifier_adam(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
     """The Adam variant (dropout 0.5, batch 25) on the 80% training part of the holdout split."""
     rows = _holdout_rows(feature_matrix(spark, data_dir).filter(F.col("label").isNotNull()))
-    result = train_network(rows, ADAM, [Run(0, val_fold=1)], **_shards(shard_rows))
+    result = train_network(rows, ADAM, [Run(0, val_fold=1)], max_train_rows=max_train_rows)
     return _layers_frame(spark, result.params(0))
 
 
-def holdout_train_evaluate(spark: SparkSession, data_dir: str, shard_rows: int | None = None) -> DataFrame:
+def holdout_train_evaluate(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
     """Train the Adam variant on 80% and report per-class metrics on the holdout.
 
     The holdout's confusion matrix is written as a side table.
@@ -141,7 +141,7 @@ def holdout_train_evaluate(spark: SparkSession, data_dir: str, shard_rows: int |
     from reelsense.sources.catalog import replace_table
 
     rows = _holdout_rows(feature_matrix(spark, data_dir).filter(F.col("label").isNotNull())).checkpoint(eager=True)
-    result = train_network(rows, ADAM, [Run(0, val_fold=1)], **_shards(shard_rows))
+    result = train_network(rows, ADAM, [Run(0, val_fold=1)], max_train_rows=max_train_rows)
     weights = _layers_frame(spark, result.params(0)).withColumn("model_name", F.lit(MODEL_NAME)).withColumn("version", F.lit(0).cast("long"))
     holdout = rows.filter(F.col("fold") == 1)
     scored = score_with_version(holdout, weights, MODEL_NAME, 0)
@@ -166,7 +166,7 @@ def _cv_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def cross_validate_from_feature_table(
-    spark: SparkSession, data_dir: str, name: str = FEATURE_TABLE, shard_rows: int | None = None
+    spark: SparkSession, data_dir: str, name: str = FEATURE_TABLE, max_train_rows: int = MAX_TRAIN_ROWS
 ) -> DataFrame:
     """Five-fold cross-validation from the stored feature table, fresh weights per fold.
 
@@ -176,12 +176,12 @@ def cross_validate_from_feature_table(
     rows = _cv_rows(spark, data_dir, name)
     sizes = dict(zip(range(1, FOLDS + 1), CV_BATCH_SIZES))
     runs = [Run(f - 1, val_fold=f, batch_size=sizes[f]) for f in range(1, FOLDS + 1)]
-    result = train_network(rows, NESTEROV, runs, **_shards(shard_rows))
+    result = train_network(rows, NESTEROV, runs, max_train_rows=max_train_rows)
     return _history_frame(spark, result, list(range(1, FOLDS + 1)), sizes, NESTEROV.epochs)
 
 
 def cross_validate_carry_weights(
-    spark: SparkSession, data_dir: str, name: str = FEATURE_TABLE, shard_rows: int | None = None
+    spark: SparkSession, data_dir: str, name: str = FEATURE_TABLE, max_train_rows: int = MAX_TRAIN_ROWS
 ) -> DataFrame:
     """Cross-validation where one network keeps training through folds 1 to 5 without reset."""
     rows = _cv_rows(spark, data_dir, name).checkpoint(eager=True)
@@ -190,7 +190,7 @@ def cross_validate_carry_weights(
     histories = []
     for fold in range(1, FOLDS + 1):
         result = train_network(
-            rows, NESTEROV, [Run(0, val_fold=fold, batch_size=sizes[fold])], init=state, **_shards(shard_rows)
+            rows, NESTEROV, [Run(0, val_fold=fold, batch_size=sizes[fold])], init=state, max_train_rows=max_train_rows
         )
         state = {0: result.states[0]}
         h = result.history.copy()
@@ -200,12 +200,12 @@ def cross_validate_carry_weights(
     return _history_frame(spark, merged, list(range(1, FOLDS + 1)), sizes, NESTEROV.epochs)
 
 
-def register_trained_model(spark: SparkSession, data_dir: str, shard_rows: int | None = None) -> DataFrame:
+def register_trained_model(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
     """Train on every feature row (batch 30) and register the weights as a new version."""
     versions, weights = _registry_inputs(spark, data_dir)
     registry = ModelRegistry.create(spark, versions, weights)
     rows = feature_matrix(spark, data_dir).filter(F.col("label").isNotNull())
-    result = train_network(rows, TrainConfig(batch_size=30), [Run(0)], **_shards(shard_rows))
+    result = train_network(rows, TrainConfig(batch_size=30), [Run(0)], max_train_rows=max_train_rows)
     layers = layers_to_rows(spark, layer_rows(result.params(0)))
     version = registry.register(MODEL_NAME, layers, description="nesterov sgd, dropout 0.3, all feature rows")
     return registry.layer_rows(MODEL_NAME, version)
@@ -214,7 +214,7 @@ def register_trained_model(spark: SparkSession, data_dir: str, shard_rows: int |
 RETRAIN_SCHEMA = "role string, version bigint, holdout_n bigint, loss double, accuracy double, promoted boolean"
 
 
-def retrain_on_drift(spark: SparkSession, data_dir: str, shard_rows: int | None = None) -> DataFrame:
+def retrain_on_drift(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
     """When served features drift, refit the Production model on recent labelled requests.
 
     The candidate starts from the Production weights and trains on the
@@ -241,7 +241,7 @@ def retrain_on_drift(spark: SparkSession, data_dir: str, shard_rows: int | None
     layers = {int(r.layer): (r.weights, r.bias) for r in registry.layer_rows(MODEL_NAME, prod_version).collect()}
     cfg = TrainConfig(batch_size=30)
     start = {0: initial_state(cfg, 0, params_from_layers(layers))}
-    result = train_network(rows, cfg, [Run(0, val_fold=1)], key="request_id", init=start, **_shards(shard_rows))
+    result = train_network(rows, cfg, [Run(0, val_fold=1)], key="request_id", init=start, max_train_rows=max_train_rows)
     candidate_version = registry.register(
         MODEL_NAME, layers_to_rows(spark, layer_rows(result.params(0))), description="retrained after drift"
     )

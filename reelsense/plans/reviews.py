@@ -100,12 +100,14 @@ def ingest_review_files(spark: SparkSession, data_dir: str, table: str = BRONZE_
     """Load landed review files into the bronze table, quarantining bad rows with a reason.
 
     Exact re-deliveries count once; different deliveries of one review_id are
-    all kept.  Both sides are appended to their tables and the bronze table is
-    returned.
+    all kept.  Both sides are appended to their tables; of the bronze table, the
+    deliveries of this input are returned.
     """
     checked = _checked_deliveries(spark, data_dir).checkpoint(eager=True)
     append_new_deliveries(spark, f"{table}_quarantine", quarantine_rows(checked), "Rejected review deliveries")
-    return append_new_deliveries(spark, table, good_review_rows(checked), "Validated review deliveries")
+    good = good_review_rows(checked)
+    loaded = append_new_deliveries(spark, table, good, "Validated review deliveries")
+    return loaded.join(good.select("review_id", "ingested_at"), ["review_id", "ingested_at"], "left_semi").select(*loaded.columns)
 
 
 def append_new_deliveries(spark: SparkSession, table: str, rows: DataFrame, comment: str) -> DataFrame:
@@ -167,7 +169,8 @@ def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance per split: rows per (split, label) and their share of the split."""
-    counts = latest_reviews(read_table(spark, data_dir, "reviews")).groupBy("split", "label").count()
+    reviews = read_table(spark, data_dir, "reviews").select("review_id", "ingested_at", "split", "label")
+    counts = latest_reviews(reviews).groupBy("split", "label").count()
     # One row per (split, label) pair: a handful of rows, so the window is small.
     total = F.sum("count").over(Window.partitionBy("split"))
     return counts.select("split", "label", F.col("count").alias("n"), (F.col("count") / total).alias("share"))
@@ -175,7 +178,8 @@ def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_rating_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels against star ratings: negative is 1-4 stars, positive 7-10."""
-    current = latest_reviews(read_table(spark, data_dir, "reviews")).filter(F.col("split").isin("train", "test"))
+    reviews = read_table(spark, data_dir, "reviews").select("review_id", "ingested_at", "split", "label", "rating")
+    current = latest_reviews(reviews).filter(F.col("split").isin("train", "test"))
     label, rating = F.col("label"), F.col("rating")
     consistent = ((label == 0) & rating.between(1, 4)) | ((label == 1) & rating.between(7, 10))
     return (

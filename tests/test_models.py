@@ -80,7 +80,7 @@ def _toy_rows(spark, n=400, seed=1):
     return spark.createDataFrame(rows, "review_id long, features array<double>, label long, fold int")
 
 
-def test_one_shard_equals_serial_training(spark):
+def test_training_equals_serial_training(spark):
     cfg = tr.TrainConfig(epochs=3, learning_rate=0.05)
     rows = _toy_rows(spark, 120)
     result = tr.train_network(rows, cfg, [tr.Run(0)])
@@ -92,18 +92,37 @@ def test_one_shard_equals_serial_training(spark):
     assert np.allclose(result.states[0], state)
 
 
-def test_four_shards_reduce_loss_and_hold_out_rows(spark):
+def test_adam_step_golden():
+    cfg = tr.TrainConfig(optimizer="adam")
+    state = np.concatenate([np.ones(tr.N_PARAMS), np.zeros(2 * tr.N_PARAMS + 1)])
+    one = tr.apply_update(state, np.full(tr.N_PARAMS, 2.0), cfg)
+    two = tr.apply_update(one, np.full(tr.N_PARAMS, 2.0), cfg)
+    # With a constant gradient both corrected moments are constant, so each step is the learning rate.
+    assert one[0] == pytest.approx(0.999) and two[0] == pytest.approx(0.998) and two[-1] == 2
+
+
+def test_bounded_fitting_validates_every_held_out_row(spark):
     cfg = tr.TrainConfig(epochs=8, learning_rate=0.05)
     rows = _toy_rows(spark, 400)
-    result = tr.train_network(rows, cfg, [tr.Run(0, val_fold=1)], shard_rows=100)
-    assert result.n_shards == 4
+    result = tr.train_network(rows, cfg, [tr.Run(0, val_fold=1)], max_train_rows=100)
     h = result.history
     assert h.loss.iloc[-1] < h.loss.iloc[0]
-    assert np.isfinite(h.val_loss).all()
+    held_out = rows.where("fold = 1").toPandas()
+    x, y = np.stack(held_out.features.to_numpy()), held_out.label.to_numpy(float)
+    loss, correct = tr.evaluate(result.states[0], x, y)
+    assert h.val_loss.iloc[-1] == pytest.approx(loss / len(y)) and h.val_accuracy.iloc[-1] == pytest.approx(correct / len(y))
     # Changing the held-out fold's labels cannot change the weights it validates.
     flipped = rows.withColumn("label", F.when(F.col("fold") == 1, 1 - F.col("label")).otherwise(F.col("label")))
-    again = tr.train_network(flipped, cfg, [tr.Run(0, val_fold=1)], shard_rows=100)
+    again = tr.train_network(flipped, cfg, [tr.Run(0, val_fold=1)], max_train_rows=100)
     assert np.allclose(again.states[0], result.states[0])
+    # The method does not change with the size: a bound above the table is no bound.
+    whole = [tr.train_network(rows, cfg, [tr.Run(0)], max_train_rows=n).states[0] for n in (400, 10**6)]
+    assert np.array_equal(*whole)
+
+
+def test_unknown_version_is_an_error(spark):
+    with pytest.raises(RegistryError):
+        models.batch_score(spark, data_dir("sf0.001"), version=99)
 
 
 def test_classifier_beats_majority_share(spark):

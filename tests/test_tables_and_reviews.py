@@ -87,3 +87,44 @@ def test_feature_matrix_equals_the_feature_table_projection(spark):
     full = features.to_feature_matrix(features.assemble_features(spark, d))
     fast = features.feature_matrix(spark, d)
     assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_ingest_returns_its_own_input(spark):
+    table = "default.ingest_own_input"
+    first = reviews.ingest_review_files(spark, data_dir("sf0.001"), table).count()
+    second = reviews.ingest_review_files(spark, data_dir("sf0.01"), table).count()
+    alone = reviews.ingest_review_files(spark, data_dir("sf0.01"), "default.ingest_alone").count()
+    stored = spark.table(table).count()
+    assert second == alone and stored <= first + second
+    assert reviews.ingest_review_files(spark, data_dir("sf0.001"), table).count() == first
+    assert spark.table(table).count() == stored
+
+
+def test_idioms_of_any_length_are_counted(spark, scratch):
+    from datetime import datetime
+
+    from reelsense.plans.sentiment import idiom_hits
+    from reelsense.sources.tables import IDIOMS, REVIEWS
+
+    # Two made-up reviews.
+    at = datetime(2026, 1, 1)
+    texts = [b"cut the mustard and cut the mustard once more today", b"superb it is, the best of them all"]
+    rows = [(i, 1, "train", 1, 8, text, "f", at, at) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, REVIEWS).write.parquet(f"{scratch}/reviews.parquet")
+    idioms = [("cut the mustard", 2.0), ("superb", 3.0), ("the best of them all", 3.0), ("never seen", 1.0)]
+    spark.createDataFrame(idioms, IDIOMS).write.parquet(f"{scratch}/idioms.parquet")
+    found = {r.phrase: (r.n_reviews, r.n_occurrences) for r in idiom_hits(spark, scratch).collect()}
+    assert found == {"cut the mustard": (1, 2), "superb": (1, 1), "the best of them all": (1, 1), "never seen": (0, 0)}
+
+
+def test_label_reports_do_not_read_text(spark):
+    for job in (reviews.split_label_balance, reviews.label_rating_consistency):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert "text#" not in plan.split("Relation")[0]
+
+
+def test_huge_values_fall_into_the_end_bins(spark):
+    from reelsense.operators.drift import bin_of
+
+    values = spark.createDataFrame([(-1e300,), (0.05,), (1.0,), (1e25,)], "x double")
+    assert [r[0] for r in values.select(bin_of(values.x, 0.0, 1.0)).collect()] == [0, 0, 9, 9]
