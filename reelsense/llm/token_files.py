@@ -10,6 +10,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,9 @@ class WordEncoder:
     """Encodes texts with a tokenizer that lower-cases and never joins words over white space.
 
     Such a tokenizer gives a word the same ids wherever it stands, so each
-    distinct word is encoded once and its ids are looked up from then on.
+    distinct word is encoded once and its ids are looked up from then on.  It
+    must also part letters from a full stop or comma after them; then a word at
+    the end of a clause is no new word.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -66,7 +69,9 @@ class WordEncoder:
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of consecutive texts, and how many each has."""
         data = fold_ascii(data)
-        words = find_words(data, offsets, word_mask(WHITESPACE))
+        letter, stop = (data >= 97) & (data <= 122), (data == 46) | (data == 44)
+        stops = np.flatnonzero(letter[:-1] & stop[1:]) + 1
+        words = find_words(data, offsets, word_mask(WHITESPACE), stops)
         hashes, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) > _KNOWN_WORDS:
             self.known.clear()
@@ -85,6 +90,12 @@ class WordEncoder:
         return ids, np.diff(bounds)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder per worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer_file)
+
+
 def _sections(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Document ids, token counts and token ids of a run of documents at a time."""
     for batch in batches:
@@ -131,7 +142,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
         def parts() -> Iterator[bytes]:
             nonlocal total
-            encoder = WordEncoder(tokenizer_file)
+            encoder = _encoder(tokenizer_file)
             for doc_ids, counts, ids in _sections(batches, encoder, end_id):
                 total += len(ids)
                 yield from _pack(doc_ids, counts, ids)

@@ -127,20 +127,24 @@ def _long_hash(span: np.ndarray) -> int:
     return total % 2**64
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Words:
-    """The words of the texts that ``offsets`` mark in ``data``."""
+def find_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """The words of the texts that ``offsets`` mark in ``data``; a word also ends at each of the places ``cuts``."""
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = is_word[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     bounds = offsets[:-1][np.diff(offsets) > 0]
     begins[bounds] = inside[bounds]
+    if cuts is not None:
+        begins[cuts] = True
     start = np.flatnonzero(begins)
     ends = np.zeros(len(data) + 1, dtype=bool)
     ends[1:] = inside[:-1] & ~inside[1:]
     cut = offsets[1:]
     cut = cut[cut > 0]
     ends[cut] = inside[cut - 1]
+    if cuts is not None:
+        ends[cuts] = True
     end = np.flatnonzero(ends)
     return Words(start, end, span_hashes(data, start, end), np.searchsorted(start, offsets))
 
