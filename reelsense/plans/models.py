@@ -133,6 +133,20 @@ def train_classifier_adam(spark: SparkSession, data_dir: str, max_train_rows: in
     return _layers_frame(spark, result.params(0))
 
 
+def _holdout_run(spark: SparkSession, data_dir: str, max_train_rows: int) -> tuple[DataFrame, TrainResult]:
+    """The labelled rows, with the holdout as fold 1, and the Adam variant trained on the others."""
+    rows = _holdout_rows(feature_matrix(spark, data_dir).filter(F.col("label").isNotNull())).checkpoint(eager=True)
+    return rows, train_network(rows, ADAM, [Run(0, val_fold=1)], max_train_rows=max_train_rows)
+
+
+def holdout_training_history(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
+    """Loss and accuracy per epoch of the run that :func:`holdout_train_evaluate` reports on."""
+    _, result = _holdout_run(spark, data_dir, max_train_rows)
+    columns = ["epoch", "loss", "accuracy", "val_loss", "val_accuracy"]
+    schema = "epoch int, loss double, accuracy double, val_loss double, val_accuracy double"
+    return spark.createDataFrame(result.history[columns], schema)
+
+
 def holdout_train_evaluate(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
     """Train the Adam variant on 80% and report per-class metrics on the holdout.
 
@@ -140,8 +154,7 @@ def holdout_train_evaluate(spark: SparkSession, data_dir: str, max_train_rows: i
     """
     from reelsense.sources.catalog import replace_table
 
-    rows = _holdout_rows(feature_matrix(spark, data_dir).filter(F.col("label").isNotNull())).checkpoint(eager=True)
-    result = train_network(rows, ADAM, [Run(0, val_fold=1)], max_train_rows=max_train_rows)
+    rows, result = _holdout_run(spark, data_dir, max_train_rows)
     weights = _layers_frame(spark, result.params(0)).withColumn("model_name", F.lit(MODEL_NAME)).withColumn("version", F.lit(0).cast("long"))
     holdout = rows.filter(F.col("fold") == 1)
     scored = score_with_version(holdout, weights, MODEL_NAME, 0)

@@ -120,6 +120,18 @@ def test_bounded_fitting_validates_every_held_out_row(spark):
     assert np.array_equal(*whole)
 
 
+def test_holdout_history_ends_where_the_report_does(spark):
+    d = data_dir("sf0.001")
+    h = models.holdout_training_history(spark, d).toPandas()
+    assert h.epoch.tolist() == list(range(1, 31))
+    assert np.isfinite(h).all().all() and (h[["loss", "val_loss"]] > 0).all().all()
+    models.holdout_train_evaluate(spark, d)
+    cells = spark.table("default.holdout_confusion_matrix").toPandas()
+    counts = cells.select_dtypes("number").iloc[:, -1]
+    right = counts[cells.iloc[:, 0] == cells.iloc[:, 1]].sum()
+    assert h.val_accuracy.iloc[-1] == pytest.approx(right / counts.sum())
+
+
 def test_unknown_version_is_an_error(spark):
     with pytest.raises(RegistryError):
         models.batch_score(spark, data_dir("sf0.001"), version=99)
