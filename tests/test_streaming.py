@@ -56,6 +56,18 @@ def test_ingest_stream_survives_restart_and_matches_batch(spark, scratch):
     assert len({key(r) for r in got.collect()}) == got.count()
 
 
+def test_ingest_stream_takes_late_files(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    paths = StreamPaths(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    days = 24 * 60
+    _land(spark, landing, [[_review(1, 9 * days)]])
+    ingest_reviews_stream(spark, landing + "/*", paths)
+    _land(spark, landing, [[_review(2, 0), _review(3, 1, b"caf\xe9")], [_review(2, 0), _review(3, 1, b"caf\xe9"), _review(1, 9 * days)]], start=1)
+    got = ingest_reviews_stream(spark, landing + "/*", paths, max_files=1)
+    assert sorted(r.review_id for r in got.collect()) == [1, 2]
+    assert [r.review_id for r in read_quarantine(spark, paths).collect()] == [3]
+
+
 def test_score_stream_scores_each_delivery_once(spark, scratch):
     landing = os.path.join(scratch, "landing")
     _land(spark, landing, SLICES)
