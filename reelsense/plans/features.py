@@ -16,7 +16,7 @@ from reelsense.operators.splits import kfold_assign_exact as assign_exact_folds
 from reelsense.operators.validation import training_reason
 from reelsense.operators.vocabulary import MAX_LEN, NUM_WORDS, encode_tokens, fit_vocabulary, pad
 from reelsense.plans.common import training_reviews
-from reelsense.sources.catalog import check_keys, replace_table
+from reelsense.sources.catalog import append_to_table, check_keys, replace_table
 from reelsense.sources.feature_store import (
     FEATURE_COLUMNS,
     FEATURE_DESCRIPTION,
@@ -27,6 +27,7 @@ from reelsense.sources.feature_store import (
 from reelsense.sources.tables import read_table
 
 VOCABULARY_SUFFIX = "_vocabulary"
+REMOVED_SUFFIX = "_removed"
 QUARANTINE_SUFFIX = "_quarantine"
 BUILD_COLUMNS = ("review_id", *SCORE_COLUMNS, "labels", "padded_sequences")
 
@@ -184,11 +185,13 @@ def _delivery_rows(reviews: DataFrame) -> DataFrame:
 def first_build(
     spark: SparkSession, data_dir: str, before: dt.datetime = FIRST_BUILD_BEFORE, name: str = LIVE_TABLE
 ) -> DataFrame:
-    """Build the live table from train deliveries before ``before`` and store its vocabulary."""
+    """Build the live table from train deliveries before ``before``; store its vocabulary and the reviews left out."""
     reviews = read_table(spark, data_dir, "reviews").filter(
         (F.col("split") == "train") & (F.col("ingested_at") < F.lit(before))
     )
     checked = _delivery_rows(reviews)
+    left_out = checked.filter(F.col("reason").isNotNull()).select("review_id", F.col("ingested_at").alias("delivered_at"))
+    replace_table(spark, name + REMOVED_SUFFIX, left_out, comment="Reviews without a feature row, by delivery time")
     valid = checked.filter(F.col("reason").isNull()).select(
         "review_id", F.coalesce(decode_utf8("text"), F.lit("")).alias("text"), "label", "ingested_at"
     ).checkpoint(eager=True)
@@ -205,19 +208,23 @@ def first_build(
 def merge_batch(spark: SparkSession, batch: DataFrame, rules: SentimentRules, name: str = LIVE_TABLE) -> DataFrame:
     """Merge one batch of train deliveries into the live table by review_id.
 
-    A key whose newest delivery in the batch is later than the stored row's is
-    rewritten from that delivery, or removed when that delivery fails the
-    training checks; new keys are inserted.  A batch merged again changes
-    nothing, because no delivery in it is later than what it already wrote.
+    A key whose newest delivery in the batch is later than every one merged
+    before is rewritten from that delivery, or removed when that delivery
+    fails the training checks; new keys are inserted.  Removed keys are kept
+    with their delivery time in a table of their own, so merging any earlier
+    batch again changes nothing.  That table is written last: after a failure
+    between the two writes, merging the same batch again completes it.
     The keys of the new contents are validated before the table moves.
     """
     current = spark.table(name)
     vocabulary = spark.table(name + VOCABULARY_SUFFIX)
     incoming = _delivery_rows(batch.filter(F.col("split") == "train"))
     stored = current.select("review_id", F.col("delivered_at").alias("_stored_at"))
-    winners = incoming.join(stored, "review_id", "left").filter(
-        F.col("_stored_at").isNull() | (F.col("ingested_at") > F.col("_stored_at"))
-    ).drop("_stored_at")
+    removed = spark.table(name + REMOVED_SUFFIX).groupBy("review_id").agg(F.max("delivered_at").alias("_removed_at"))
+    merged_at = F.greatest("_stored_at", "_removed_at")
+    winners = incoming.join(stored, "review_id", "left").join(removed, "review_id", "left").filter(
+        merged_at.isNull() | (F.col("ingested_at") > merged_at)
+    ).drop("_stored_at", "_removed_at")
     winners = winners.checkpoint(eager=True)
     valid = winners.filter(F.col("reason").isNull()).select(
         "review_id", F.coalesce(decode_utf8("text"), F.lit("")).alias("text"), "label", "ingested_at"
@@ -227,10 +234,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, rules: SentimentRules, na
     )
     kept = current.join(winners.select("review_id"), "review_id", "left_anti")
     merged = kept.unionByName(fresh.select(*current.columns))
-    return replace_table(
+    live = replace_table(
         spark, name, merged, comment=FEATURE_DESCRIPTION, properties={"primary_keys": "review_id"},
         validate=lambda w: check_keys(w, ["review_id"]),
     )
+    left_out = winners.filter(F.col("reason").isNotNull()).select("review_id", F.col("ingested_at").alias("delivered_at"))
+    append_to_table(spark, name + REMOVED_SUFFIX, left_out)
+    return live
 
 
 def later_batches(reviews: DataFrame, after: dt.datetime, n_batches: int) -> list[DataFrame]:

@@ -53,6 +53,25 @@ def test_upsert_equals_full_build_with_stored_vocabulary(spark):
     assert sorted(map(tuple, spark.table("default.test_live").collect())) == before
 
 
+def test_merging_an_earlier_batch_again_does_not_bring_a_removed_review_back(spark):
+    from reelsense.operators.sentiment import SentimentRules
+
+    d, name = data_dir("sf0.001"), "default.test_removed"
+    features.first_build(spark, d, name=name)
+    rules = SentimentRules.from_tables(spark, d)
+    # Made-up deliveries: a review arrives, then a correction of it with a bad label.
+    row = read_table(spark, d, "reviews").filter("split = 'train'").limit(1).withColumn("review_id", F.lit(-5).cast("long"))
+    good = row.withColumn("text", F.lit("a good film").cast("binary")).withColumn("label", F.lit(1).cast("long"))
+    good = good.withColumn("ingested_at", F.lit("2026-03-01 00:00:00").cast("timestamp"))
+    bad = good.withColumn("label", F.lit(9).cast("long")).withColumn("ingested_at", F.lit("2026-03-02 00:00:00").cast("timestamp"))
+    present = []
+    for batch in (good, bad, good, bad):
+        features.merge_batch(spark, batch, rules, name)
+        present.append(spark.table(name).filter("review_id = -5").count())
+    assert present == [1, 0, 0, 0]
+    assert spark.table(name + features.REMOVED_SUFFIX).filter("review_id = -5").count() == 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_ingest_and_quarantine_cover_every_delivery(spark, scale):
     d = data_dir(scale)
