@@ -169,11 +169,13 @@ def score_served(
 
 
 def score_with_every_version(rows: DataFrame, weights: DataFrame, features: str = "features") -> DataFrame:
-    """Score each row with every registered version of its model: one output row per (row, version).
+    """Score each row with every registered version of every model: one output row per (row, model_name, version).
 
     The registry is small and size-checked, so the pairing is a broadcast
     equi-join on the model name, not a shuffle of the rows.
     """
     model = broadcast_if_small(model_table(weights), REGISTRY_BROADCAST_MAX_ROWS)
-    out = forward(rows.join(model, "model_name"), features)
+    names = [r.model_name for r in weights.select("model_name").distinct().orderBy("model_name").collect()]
+    named = rows.withColumn("model_name", F.explode(F.array(*map(F.lit, names)).cast("array<string>")))
+    out = forward(named.join(model, "model_name"), features)
     return out.withColumn("predicted", predicted_class(F.col("probability")))

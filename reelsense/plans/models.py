@@ -101,8 +101,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_metrics_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out loss and accuracy of every registered version on every fold."""
     weights = read_table(spark, data_dir, "model_weights")
-    rows = assign_folds(feature_matrix(spark, data_dir), "review_id").withColumn("model_name", F.lit(MODEL_NAME))
-    scored = score_with_every_version(rows, weights)
+    scored = score_with_every_version(assign_folds(feature_matrix(spark, data_dir), "review_id"), weights)
     return scored.groupBy("model_name", "version", "fold").agg(*loss_accuracy_columns())
 
 

@@ -222,9 +222,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         raise ValueError(f"{MODEL_NAME} has {len(prod)} Production versions")
     prod_version = int(prod[0].version)
     rows = _scored_labelled(spark, data_dir).select("request_id", "features", "label")
-    with_prod = score_with_version(
-        rows.withColumn("model_name", F.lit(MODEL_NAME)), weights, MODEL_NAME, prod_version, strict=False
-    )
+    with_prod = score_with_version(rows, weights, MODEL_NAME, prod_version, strict=False)
     with_prod = with_prod.withColumnRenamed("predicted", "prod_predicted").drop("probability")
     scored = score_with_every_version(with_prod, weights)
     stages = versions.select("model_name", "version", "stage")

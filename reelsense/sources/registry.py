@@ -92,7 +92,9 @@ class ModelRegistry:
             raise RegistryError(f"{model_name} v{version} has no weights for layers {sorted(missing)}")
 
     def next_version(self, model_name: str = MODEL_NAME) -> int:
-        top = self.versions().filter(F.col("model_name") == model_name).agg(F.max("version")).collect()[0][0]
+        """One above every number in use, also that of a registration that stored weights but no version row."""
+        used = self.versions().select("model_name", "version").unionByName(self.weights().select("model_name", "version"))
+        top = used.filter(F.col("model_name") == model_name).agg(F.max("version")).collect()[0][0]
         return int(top or 0) + 1
 
     def promote(self, model_name: str, version: int) -> DataFrame:

@@ -171,6 +171,28 @@ def test_registry_promote_and_register(spark):
     assert reg.versions().filter(F.col("version") == version).collect()[0].stage == "None"
 
 
+def test_number_of_a_half_finished_registration_is_not_reused(spark):
+    d = data_dir("sf0.001")
+    weights = read_table(spark, d, "model_weights")
+    orphan = weights.withColumn("version", F.lit(70).cast("long")).dropDuplicates(["layer"])
+    reg = ModelRegistry.create(
+        spark, read_table(spark, d, "model_versions"), weights.unionByName(orphan), prefix="default.test_half_registry"
+    )
+    assert reg.next_version() == 71
+
+
+def test_every_version_of_every_model_scores_each_row(spark):
+    from reelsense.operators.scoring import score_with_every_version
+
+    weights = read_table(spark, data_dir("sf0.001"), "model_weights")
+    both = weights.unionByName(weights.withColumn("model_name", F.lit("other")))
+    rows = spark.createDataFrame([(1, [0.1, 0.7, 0.2, 0.3]), (2, [0.3, 0.5, 0.2, -0.3])], "id long, features array<double>")
+    found = score_with_every_version(rows, both).collect()
+    pairs = {(r.model_name, r.version) for r in both.select("model_name", "version").distinct().collect()}
+    assert {(r.id, r.model_name, r.version) for r in found} == {(i, *pair) for i in (1, 2) for pair in pairs}
+    assert len(found) == 2 * len(pairs) and len({name for name, _ in pairs}) == 2
+
+
 def test_smoke_score(spark):
     row = models.production_smoke_score(spark, data_dir("sf0.001")).collect()[0]
     assert row.probability is not None and 0 < row.probability < 1
