@@ -121,7 +121,7 @@ def test_repeated_lines_equal_all_pairs(docs, nothing):
     rows = sorted({r[:2] for r in corpus()}, key=lambda r: (r[0] is None, r[0] or 0))
     for doc_id, text in rows:
         for line in (text or "").split("\n"):
-            if len(WORD.findall(line)) >= 5:
+            if WORD.findall(line):
                 own = shingles(line, 5)
                 removed[doc_id, text] += any(100 * len(own & x) >= 80 * len(own | x) for x in lines)
                 lines.append(own)
