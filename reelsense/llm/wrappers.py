@@ -4,8 +4,9 @@ A page's token stream of tags and text is aligned with the host's pattern so
 far.  Where the two differ, the pattern gets an optional group; elements that
 follow each other under one tag become a repeated group; text becomes a slot.
 There are no alternatives in a pattern, so it is a union-free regular
-expression.  The slot group that holds most of a host's text outside page
-furniture is its article, and every page's text is read from there.
+expression.  The article or main element that holds most of a host's text is its
+article, and every page's text is read from there.  Where there is none, all
+text outside page furniture is read.
 
 Patterns are inferred within tasks and merged per host, so a host with very
 many pages sends one small pattern per batch.
@@ -18,6 +19,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -182,42 +184,46 @@ def infer_pattern(page: str) -> Group:
     return stack[0]
 
 
-def article_path(pattern: Group) -> list[str]:
-    """Names from the root to the group that holds the article.
+def is_article(name: str) -> bool:
+    tag, *words = name.split(".")
+    return tag in ("article", "main") or bool(ARTICLE_NAMES & set(words))
 
-    An article or main element outside page furniture is taken where there is
-    one.  Otherwise the way leads down as long as one element has two thirds of
-    the text.
-    """
+
+def articles(pattern: Group) -> list[tuple[int, list[str]]]:
+    """Length and path of the outermost article and main elements outside page furniture that hold text."""
 
     def text(group: Group) -> int:
         return 0 if is_furniture(group.name) else group.chars + sum(map(text, group.parts))
 
-    def marked(group: Group, path: list[str]) -> Iterator[tuple[int, int, list[str]]]:
+    def below(group: Group, path: list[str]) -> Iterator[tuple[int, list[str]]]:
         for part in group.parts:
-            if not is_furniture(part.name):
-                here = [*path, part.name]
-                tag, *words = part.name.split(".")
-                if tag in ("article", "main") or ARTICLE_NAMES & set(words):
-                    yield text(part), len(here), here
-                yield from marked(part, here)
-
-    found = list(marked(pattern, []))
-    if found:
-        most = max(size for size, _, _ in found)
-        return max((x for x in found if 3 * x[0] >= 2 * most), key=lambda x: (x[1], x[0]))[2]
-    path: list[str] = []
-    while pattern.parts:
-        largest = max(pattern.parts, key=text)
-        if largest.name.split(".")[0] not in BLOCK - {"p"} or 3 * text(largest) < 2 * text(pattern) or largest.repeated:
-            break
-        path.append(largest.name)
-        pattern = largest
-    return path
+            if is_furniture(part.name):
+                continue
+            here = [*path, part.name]
+            if is_article(part.name) and (size := text(part)):
+                yield size, here
+            else:
+                yield from below(part, here)
+
+    return list(below(pattern, []))
+
+
+def article_path(pattern: Group) -> list[str]:
+    """Names from the root to the article that holds most of a host's text; none without an article."""
+    return max(articles(pattern), default=(0, []))[1]
+
+
+def path_around_articles(pattern: Group) -> list[str]:
+    """Names from the root to the innermost element that holds all articles of a page; none without an article."""
+    levels = zip(*[path for _, path in articles(pattern)], strict=False)
+    return [names[0] for names in takewhile(lambda names: len(set(names)) == 1, levels)]
 
 
 def main_text(page: str, path: list[str]) -> str:
-    """The blocks of text inside the elements at ``path``, without furniture, one to a line."""
+    """The blocks of text inside the elements at ``path``, without furniture, one to a line.
+
+    Empty if the page has text in an article elsewhere, which this path would lose.
+    """
     blocks: list[str] = []
     run: list[str] = []
     names: list[str] = []
@@ -231,8 +237,12 @@ def main_text(page: str, path: list[str]) -> str:
 
     for kind, value in page_events(page):
         if kind == "text":
-            if not hidden and names[: len(path)] == path:
+            if hidden:
+                continue
+            if names[: len(path)] == path:
                 run.append(value)
+            elif not value.isspace() and any(map(is_article, names)):
+                return ""
             continue
         tag = value.split(".")[0]
         if tag in BLOCK:
@@ -249,6 +259,11 @@ def main_text(page: str, path: list[str]) -> str:
     return "\n".join(blocks)
 
 
+def read_page(page: str, path: list[str]) -> str:
+    """The main text of a page by its host's path, or by its own pattern where that finds nothing or too little."""
+    return main_text(page, path) or main_text(page, path_around_articles(infer_pattern(page)))
+
+
 def host_of(url: Column) -> Column:
     """The host in lower case; empty without one."""
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
@@ -303,7 +318,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     A null page and a page without article text have an empty text.  Pages
     without a host share one pattern.  A page that lacks the host's article
-    element is read by its own pattern.
+    element, or has others besides, is read by its own pattern.
     """
     wrappers = small_side(infer_wrappers(pages).select("host", "path"))
 
@@ -311,8 +326,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for page, path in zip(batch["html"], batch["path"].to_pylist(), strict=True):
-                page = page.as_py() or ""
-                texts.append(main_text(page, path) or main_text(page, article_path(infer_pattern(page))))
+                texts.append(read_page(page.as_py() or "", path))
             columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.record_batch(columns, names=["page_id", "url", "text", "n_chars"])
 

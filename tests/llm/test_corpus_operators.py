@@ -304,3 +304,19 @@ def test_wrappers_find_the_article(spark):
         assert found[i].text == "\n".join(["Head", f"Body {i} & more bold text", *["again"] * i])
     assert [found[i].text for i in (10, 11, 12, None)] == ["", "", "Other\nshape", "plain"]
     assert all(r.n_chars == len(r.text) for r in found.values())
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div class=post><h1>Title</h1><p>Lead</p><div class=body>{long}</div></div>", "Title\nLead\n{long}"),
+        ("<main><h1>Title</h1><article>{long}</article></main><p>Out", "Title\n{long}"),
+        ("<article class=a>{long}</article><article class=b>Second</article>", "{long}\nSecond"),
+        ("<nav>Menu</nav><div><p>Short</p></div><div>{long}</div><footer>End</footer>", "Short\n{long}"),
+    ],
+)
+def test_no_text_beside_the_longest_block_is_lost(page, text):
+    long = " ".join(["word"] * 200)
+    page, text = page.format(long=long), text.format(long=long)
+    pattern = wrappers.infer_pattern(page)
+    assert wrappers.read_page(page, wrappers.article_path(pattern)) == text
