@@ -19,6 +19,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import takewhile
 
 import pyarrow as pa
@@ -44,7 +45,7 @@ BLOCK = set(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 FURNITURE_TAGS = set("aside button dialog footer form head iframe menu nav object select svg".split())
-#: Words in a class, id or role that mark page furniture.
+#: Classes, ids and roles that mark page furniture, unless the element holds the article.
 FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "disqus footer masthead menu nav navbar navigation newsletter notice notices pagination popup promo promoted related reply "
@@ -74,16 +75,27 @@ class Group:
 
 
 def element_name(tag: str, attributes: str) -> str:
-    """The tag with the words of its class, id, role and itemprop, numbers left out."""
+    """The tag with its classes, id, role and itemprop, numbers left out."""
     if "=" not in attributes:
         return tag
-    words = {w.lower() for m in ATTRIBUTE.finditer(attributes) for w in re.findall(r"[A-Za-z]+", m[2] or m[3] or m[4] or "")}
-    return ".".join([tag, *sorted(words)])
+    values = {v.lower() for m in ATTRIBUTE.finditer(attributes) for v in (m[2] or m[3] or m[4] or "").split()}
+    return ".".join([tag, *sorted({re.sub(r"[\W\d_]+", "-", v).strip("-") for v in values} - {""})])
 
 
-def is_furniture(name: str) -> bool:
+def is_article(name: str) -> bool:
+    tag, *words = name.split(".")
+    return tag in ("article", "main") or bool(ARTICLE_NAMES & set(words))
+
+
+@lru_cache(10_000)
+def has_furniture_name(name: str) -> bool:
     tag, *words = name.split(".")
-    return tag in FURNITURE_TAGS or bool(FURNITURE_NAMES & set(words)) and tag not in ("html", "body")
+    return bool(FURNITURE_NAMES & set(words)) and tag not in ("html", "body")
+
+
+def is_furniture(name: str) -> bool:
+    """Whether an element of :func:`marked_events` is page furniture."""
+    return name[:1] == "!" or name.split(".")[0] in FURNITURE_TAGS
 
 
 def page_events(page: str) -> Iterator[tuple[str, str]]:
@@ -120,6 +132,52 @@ def page_events(page: str) -> Iterator[tuple[str, str]]:
     yield from close_to(0)
 
 
+def marked_events(page: str) -> list[tuple[str, str]]:
+    """The events of a page, with ``!`` before the names of elements that are furniture by class, id or role.
+
+    Names of elements that are or contain the article, or that hold most of the
+    page's text, are not marked.  The article is the article or main element
+    with the most text outside other elements with such names.
+    """
+    events = list(page_events(page))
+    named = {value for kind, value in events if kind == "open" and has_furniture_name(value)}
+    if not named:
+        return events
+    total, held = 0, dict.fromkeys(named, 0)
+    around: list[str] = []
+    open_articles: list[tuple[int, int]] = []
+    found: list[tuple[int, tuple[str, ...]]] = []
+    plain = 0
+    for kind, value in events:
+        if kind == "text":
+            if plain or value.isspace():
+                continue
+            total += len(value)
+            for name in set(around):
+                held[name] += len(value)
+            for at, depth in open_articles:
+                if depth == len(around):
+                    found[at] = (found[at][0] + len(value), found[at][1])
+            continue
+        furniture = value.split(".")[0] in FURNITURE_TAGS
+        if kind == "open":
+            plain += furniture
+            if value in named:
+                around.append(value)
+            if is_article(value):
+                open_articles.append((len(found), len(around)))
+                found.append((0, tuple(around)))
+        else:
+            plain -= furniture
+            if value in named:
+                around.pop()
+            if is_article(value):
+                open_articles.pop()
+    size, names = max(found, key=lambda x: (x[0], -len(x[1])), default=(0, ()))
+    named -= {name for name, chars in held.items() if 2 * chars > total} | set(names if size else ())
+    return [(kind, "!" + value if kind != "text" and value in named else value) for kind, value in events]
+
+
 def align(ours: list[Group], theirs: list[Group]) -> list[Group]:
     """One list of parts that matches whatever either of two lists matches."""
     if [p.name for p in ours] == [p.name for p in theirs]:
@@ -171,7 +229,7 @@ def fold(parts: list[Group]) -> list[Group]:
 def infer_pattern(page: str) -> Group:
     """The pattern of a single page."""
     stack = [Group("")]
-    for kind, value in page_events(page):
+    for kind, value in marked_events(page):
         if kind == "open":
             stack.append(Group(value))
         elif kind == "close":
@@ -184,11 +242,6 @@ def infer_pattern(page: str) -> Group:
     return stack[0]
 
 
-def is_article(name: str) -> bool:
-    tag, *words = name.split(".")
-    return tag in ("article", "main") or bool(ARTICLE_NAMES & set(words))
-
-
 def articles(pattern: Group) -> list[tuple[int, list[str]]]:
     """Length and path of the outermost article and main elements outside page furniture that hold text."""
 
@@ -235,7 +288,7 @@ def main_text(page: str, path: list[str]) -> str:
             blocks.append(text)
         run.clear()
 
-    for kind, value in page_events(page):
+    for kind, value in marked_events(page):
         if kind == "text":
             if hidden:
                 continue
@@ -244,7 +297,7 @@ def main_text(page: str, path: list[str]) -> str:
             elif not value.isspace() and any(map(is_article, names)):
                 return ""
             continue
-        tag = value.split(".")[0]
+        tag = value.split(".")[0].lstrip("!")
         if tag in BLOCK:
             end_block()
         elif tag == "br":

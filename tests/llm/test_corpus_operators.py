@@ -320,3 +320,20 @@ def test_no_text_beside_the_longest_block_is_lost(page, text):
     page, text = page.format(long=long), text.format(long=long)
     pattern = wrappers.infer_pattern(page)
     assert wrappers.read_page(page, wrappers.article_path(pattern)) == text
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div class='site has-sidebar'><p>{long}</div>", "{long}"),
+        ("<article class='post comments-open'>{long}</article>", "{long}"),
+        ("<div class='site sidebar'><article class=comments>{long}<p class=share>Share</article></div>", "{long}"),
+        ("<main><p>Intro</p><div class=widget><article>{long}</article></div></main>", "Intro\n{long}"),
+        ("<h1>Title</h1><div class=widget>{long}</div><div class=widget>{long}</div><div class='ad'>Buy</div>", "Title\n{long}\n{long}"),
+        ("<article>{long}</article><div id=comments><article>First!</article></div>", "{long}"),
+    ],
+)
+def test_a_name_does_not_hide_the_article(page, text):
+    long = " ".join(["word"] * 200)
+    page, text = page.format(long=long), text.format(long=long)
+    assert wrappers.read_page(page, wrappers.article_path(wrappers.infer_pattern(page))) == text
