@@ -75,7 +75,7 @@ def _sets(ngram: int, probe_pct: int | None) -> Callable:
 
 
 def near_duplicate_groups(docs: DataFrame, least_pct: int = 80, ngram: int = 5) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``key_a``, ``key_b``.
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``root``, ``key_a``, ``key_b``.
 
     Two documents are linked when the Jaccard similarity of their sets of
     ``ngram``-word shingles is at least ``least_pct`` per cent; ``component_id``
@@ -83,7 +83,8 @@ def near_duplicate_groups(docs: DataFrame, least_pct: int = 80, ngram: int = 5)
     space and A-Z count as a-z.  A text of fewer words has one shingle, the
     whole sequence.  A null or blank text has none and is linked with nothing.
     Repeated rows are copies of each other; a group whose ids are all null has
-    a null id.  Columns other than ``doc_id`` and ``text`` are not looked at.
+    a null id.  ``root`` tells groups apart in any case, and is null for a text
+    without words.  Columns other than ``doc_id`` and ``text`` are not looked at.
     The keys identify the row, see :func:`reelsense.llm.common.row_keys`.
     """
     key_a, key_b = row_keys()
@@ -102,23 +103,22 @@ def near_duplicate_groups(docs: DataFrame, least_pct: int = 80, ngram: int = 5)
     firsts = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     classes = firsts.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = classes.join(least, "root").select("set_id", "component_id")
+    groups = classes.join(least, "root").select("set_id", "component_id", "root")
     linked = F.col("n_shingles") > 0
     return rows.join(groups, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(linked, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        "key_a", "key_b",
+        "root", "key_a", "key_b",
     )
 
 
 def keep_one_per_group(docs: DataFrame, least_pct: int = 80, ngram: int = 5) -> DataFrame:
     """The documents, with one of each group of near duplicates: that of the least ``doc_id``.
 
-    Columns stay as they are.  Of repeated rows, and of texts that share the
-    least id, one stays.  Documents without words are in no group and all stay.
+    Columns stay as they are.  Of repeated rows, and of texts of a group that
+    share the least id, one stays.  Documents without words are in no group and all stay.
     """
     groups = near_duplicate_groups(docs, least_pct, ngram).where("n_shingles > 0").checkpoint(eager=True)
-    group = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("key_a")))
-    keepers = groups.groupBy(group.alias("group")).agg(
+    keepers = groups.groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key_a", "key_b")).alias("keeper"), F.count(F.lit(1)).alias("n")
     )
     kept = keepers.select("keeper.key_a", "keeper.key_b", F.lit(True).alias("kept"))
@@ -136,4 +136,4 @@ def keep_one_per_group(docs: DataFrame, least_pct: int = 80, ngram: int = 5) ->
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ``documents`` that share 85 per cent of their four-word shingles."""
     docs = read_corpus(spark, data_dir, "documents")
-    return near_duplicate_groups(docs, least_pct=85, ngram=4).drop("key_a", "key_b")
+    return near_duplicate_groups(docs, least_pct=85, ngram=4).drop("root", "key_a", "key_b")

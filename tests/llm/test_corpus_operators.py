@@ -103,6 +103,15 @@ def test_one_document_of_each_group_stays(docs, nothing):
     assert ngram_join.keep_one_per_group(nothing).count() == 0
 
 
+def test_one_of_near_copies_without_ids_stays(spark):
+    words = [f"w{i}" for i in range(200)]
+    copies = [" ".join([*words, f"end{i}"]) for i in range(3)]
+    others = [" ".join(reversed(words)), "short text"]
+    docs = spark.createDataFrame([(None, t) for t in [*copies, *others]], "doc_id long, text string")
+    kept = [r.text for r in ngram_join.keep_one_per_group(docs).collect()]
+    assert len(kept) == 3 and set(others) < set(kept)
+
+
 def test_large_families_are_compared_in_blocks(docs, monkeypatch):
     monkeypatch.setattr(ngram_join.set_join, "BLOCK_TOKENS", 150)
     found = ngram_join.near_duplicate_groups(docs, 85, 4).select("doc_id", "n_shingles", "component_id").collect()
