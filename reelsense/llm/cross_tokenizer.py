@@ -30,7 +30,8 @@ from reelsense.session import fresh_path
 
 PAIR_SCHEMA = "pair long, n long"
 SLICE_PAIRS = 1_000_000
-_KNOWN_WINDOWS = 400_000
+_KNOWN_WINDOWS = 300_000
+_ROWS = 2500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -235,7 +236,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = WindowMemo(byte_file, piece_file)
         entry_sum, entry_best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, len(b), _ROWS)):
             known = int(memo.n_links[: len(entry_sum)].sum())
             runs = list(memo.align(batch["text"]))
             counts, best = _judge(files, memo.links[known:])
