@@ -32,7 +32,7 @@ from reelsense.session import fresh_path
 BUCKET = 4096
 ANCHORS = 256
 FOCUS = 4
-PRUNED_SHARE = 0.1
+PRUNED_SHARE = 0.25
 MINED_SCHEMA = (
     "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 )

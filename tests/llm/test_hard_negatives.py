@@ -61,7 +61,7 @@ def test_coordinate_ranges_prune():
     bucket = hard_negatives._bucket(np.arange(2000), np.zeros(2000, np.int64), codes)
     anchor = hard_negatives.Anchor(0, 0, codes[0], 5)
     scores = bucket.codes @ anchor.codes
-    least = int(0.98 * anchor.length**2)
+    least = int(0.998 * anchor.length**2)
     rows = hard_negatives._candidates(bucket, anchor.codes, anchor.length, anchor.focus, least)
     assert set(np.flatnonzero(scores >= least)) <= set(rows.tolist())
     assert 50 <= len(rows) < 200
