@@ -45,6 +45,7 @@ class _Mix:
     def predict(self) -> None:
         if self.step % _REFRESH == 0:
             self.outcome_cdf, self.high_cdf, self.low_cdf = map(_cdf, (self.outcomes, self.high, self.low))
+            self.high_at = None
         self.step += 1
         self.slot = (self.before * 0x9E3779B1 ^ self.last * 0x85EBCA77) >> 7 & (1 << 18) - 1
         self.two, self.one = self.after_two[self.slot], self.after_one[self.last]
@@ -120,11 +121,14 @@ class _Decoder:
             self.code = self.code << _U(16) | self.words[self.at]
             self.at += 1
 
-    def get(self, lanes: np.ndarray, cdf: np.ndarray, row: np.ndarray) -> np.ndarray:
+    def aim(self, lanes: np.ndarray) -> np.ndarray:
+        """Where each lane's code lies in its interval, of ``_TOTAL`` parts; doubles hold both numbers exactly."""
+        unit = (self.width[lanes] >> _U(16)).astype(np.float64)
+        return np.minimum((self.code[lanes].astype(np.float64) / unit).astype(np.int64), _TOTAL - 1)
+
+    def take(self, lanes: np.ndarray, cdf: np.ndarray, row: np.ndarray, value: np.ndarray) -> np.ndarray:
         unit = self.width[lanes] >> _U(16)
         code = self.code[lanes]
-        aim = np.minimum(code // unit, _U(_TOTAL - 1)).astype(np.int64)
-        value = _find(cdf, row, aim)
         begin, end = cdf[row, value].astype(_U), cdf[row, value + 1].astype(_U)
         code, width = code - begin * unit, (end - begin) * unit
         more = width < _U(1 << 32)
@@ -134,12 +138,13 @@ class _Decoder:
         return value
 
 
-def _find(cdf: np.ndarray, row: np.ndarray, aim: np.ndarray) -> np.ndarray:
-    """For each row, the last column whose cumulated frequency is not above the aim."""
-    if cdf.shape[1] == 4:
-        return (cdf[row, 1] <= aim).astype(np.int64) + (cdf[row, 2] <= aim)
-    flat = (cdf + np.arange(len(cdf))[:, None] * (2 * _TOTAL)).ravel()
-    return np.searchsorted(flat, aim + row * (2 * _TOTAL), side="right") - 1 - row * cdf.shape[1]
+def _find_low(cdf: np.ndarray, row: np.ndarray, aim: np.ndarray) -> np.ndarray:
+    """For each row, the last of 256 values whose cumulated frequency is not above the aim, by halving."""
+    flat, base = cdf.ravel(), row * cdf.shape[1]
+    at = base.copy()
+    for step in (128, 64, 32, 16, 8, 4, 2, 1):
+        at += step * (flat[at + step] <= aim)
+    return at - base
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -185,11 +190,16 @@ def decode_block(read) -> np.ndarray | None:
     grid = np.empty((-(-n // lanes), lanes), dtype=np.int64)
     for step in range(len(grid)):
         model.predict()
-        outcome = coder.get(every, model.outcome_cdf, model.standing)
+        aim, cdf = coder.aim(every), model.outcome_cdf
+        outcome = (cdf[model.standing, 1] <= aim).astype(np.int64) + (cdf[model.standing, 2] <= aim)
+        coder.take(every, cdf, model.standing, outcome)
         now = np.where(outcome == 0, model.two, model.one)
         missed = np.flatnonzero(outcome == 2)
-        high = coder.get(missed, model.high_cdf, none[missed])
-        now[missed] = high << 8 | coder.get(missed, model.low_cdf, high)
+        if model.high_at is None:
+            model.high_at = np.repeat(np.arange(high_values), np.diff(model.high_cdf[0]))
+        high = coder.take(missed, model.high_cdf, none[missed], model.high_at[coder.aim(missed)])
+        low = _find_low(model.low_cdf, high, coder.aim(missed))
+        now[missed] = high << 8 | coder.take(missed, model.low_cdf, high, low)
         model.update(now, outcome)
         grid[step] = now
     ids = grid.T.reshape(-1)[:n].astype("<u4")

@@ -25,6 +25,10 @@ _JOINED = 8192
 _CUT_OVER = re.compile(r"[A-Za-z][.,]|\n|[^▁]▁")
 _BYTE_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# What the lower-case vocabulary takes for a word, in ASCII, and the texts for which that is enough.
+_ASCII_WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
+_PRINTABLE = re.compile(r"(?: \x1e |[\t-\r -~])*")
+
 
 def _table(values) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
@@ -110,9 +114,9 @@ class TextEncoder:
         """Where the ids of new stretches are kept, how many there are, and which stretches were changed."""
         starts, sizes = np.zeros(len(plain), np.int64), np.zeros(len(plain), np.int32)
         changed = np.zeros(len(plain), bool)
-        joined = np.flatnonzero(plain)
-        for at in range(0, len(joined), _JOINED):
-            part = joined[at : at + _JOINED]
+        ascii_ = np.fromiter((x.isascii() for x in stretches), bool, len(stretches))
+        groups = [np.flatnonzero(plain & ascii_), np.flatnonzero(plain & ~ascii_)]
+        for part in [own[i : i + _JOINED] for own in groups for i in range(0, len(own), _JOINED)]:
             text = self.joint.join([stretches[i] for i in part.tolist()])
             ids = self.encode_text(text.decode())
             ends = np.append(np.flatnonzero(ids == self.joint_id), len(ids))
@@ -240,8 +244,19 @@ def word_encoder(tokenizer_file: str) -> TextEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    marks: dict[str, list[int]] = {}
+
+    def of_word(word: str) -> list[int]:
+        if len(word) > 1:
+            return [t.id for t in tokenizer.model.tokenize(word)]
+        if word not in marks:
+            marks[word] = tokenizer.encode(word, add_special_tokens=False).ids
+        return marks[word]
 
     def one(text: str) -> np.ndarray:
+        """Plain ASCII is cut into words here, as that takes the library longer than finding their ids."""
+        if _PRINTABLE.fullmatch(text) and "<|" not in text:
+            return np.array([i for word in _ASCII_WORDS.findall(text.lower()) for i in of_word(word)], np.uint32)
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     with open(tokenizer_file, encoding="utf-8") as file:

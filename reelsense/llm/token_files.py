@@ -10,7 +10,6 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,86 +20,20 @@ from pyspark.sql import functions as F
 from reelsense.llm.common import read_corpus
 from reelsense.llm.id_coder import BLOCK_IDS, decode_block, encode_block
 from reelsense.llm.store import open_store, write_file
-from reelsense.llm.wordscan import WHITESPACE, find_words, fold_ascii, text_chunks, word_mask
+from reelsense.llm.text_encoder import TextEncoder, word_encoder
+from reelsense.llm.wordscan import text_chunks
 from reelsense.session import fresh_path
 
 END_OF_TEXT = 2
 _SECTION = struct.Struct("<4sII")
 _MARK = b"DOCS"
-_KNOWN_WORDS = 1_000_000
-_BREAK = "\x1e"
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that lower-cases and never joins words over white space.
-
-    Such a tokenizer gives a word the same ids wherever it stands, so each
-    distinct word is encoded once and its ids are looked up from then on.  It
-    must also part letters from a full stop or comma after them; then a word at
-    the end of a clause is no new word.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.separator = self._ids([_BREAK])[0]
-        self.known: dict[int, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4") for x in found]
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        """Encode new words, many in one text with separators between them."""
-        alone = [_BREAK in w for w in words]
-        joined = [(h, w) for h, w, odd in zip(hashes, words, alone, strict=True) if not odd]
-        for at in range(0, len(joined), 4096):
-            part = joined[at : at + 4096]
-            ids = self._ids([f" {_BREAK} ".join(w for _, w in part)])[0]
-            cuts = np.flatnonzero(ids == self.separator[0])
-            begins, ends = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
-            for (h, _), a, b in zip(part, begins, ends, strict=True):
-                self.known[h] = ids[a:b].tobytes()
-        odd = [(h, w) for h, w, odd in zip(hashes, words, alone, strict=True) if odd]
-        for (h, _), ids in zip(odd, self._ids([w for _, w in odd]), strict=True):
-            self.known[h] = ids.tobytes()
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of consecutive texts, and how many each has."""
-        data = fold_ascii(data)
-        letter, stop = (data >= 97) & (data <= 122), (data == 46) | (data == 44)
-        stops = np.flatnonzero(letter[:-1] & stop[1:]) + 1
-        words = find_words(data, offsets, word_mask(WHITESPACE), stops)
-        hashes, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
-        keys = hashes.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.known]
-        at = first[new]
-        raw = data.tobytes()
-        spans = zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)
-        self._learn([keys[i] for i in new], [raw[a:b].decode() for a, b in spans])
-        stored = [self.known[h] for h in keys]
-        pool, sizes = np.frombuffer(b"".join(stored), "<u4"), np.array([len(x) for x in stored], dtype=np.int64) // 4
-        starts, each = np.cumsum(sizes) - sizes, sizes[place]
-        ends = np.cumsum(each)
-        ids = pool[np.repeat(starts[place] - ends + each, each) + np.arange(len(each) and ends[-1])]
-        bounds = np.concatenate([[0], ends])[words.first]
-        return ids, np.diff(bounds)
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder per worker, so that later tasks know the words of earlier ones."""
-    return WordEncoder(tokenizer_file)
-
-
-def _sections(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def _sections(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Document ids, token counts and token ids of a run of documents at a time."""
     for batch in batches:
         for lo, hi, data, offsets in text_chunks(batch["text"]):
-            ids, counts = encoder.encode(data, offsets)
+            ids, counts, _ = encoder.encode(data, offsets)
             with_end = np.insert(ids, np.cumsum(counts), end_id)
             yield batch["doc_id"].slice(lo, hi - lo), counts + 1, with_end
 
@@ -142,7 +75,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
         def parts() -> Iterator[bytes]:
             nonlocal total
-            encoder = _encoder(tokenizer_file)
+            encoder = word_encoder(tokenizer_file)
             for doc_ids, counts, ids in _sections(batches, encoder, end_id):
                 total += len(ids)
                 yield from _pack(doc_ids, counts, ids)
