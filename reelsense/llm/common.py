@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from reelsense.sources.tables import table_path
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,13 +19,33 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def small_side(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Materialise a join side of short rows; broadcast it if it has at most ``max_rows`` rows.
+def small_side(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Materialise a join side; broadcast it if its rows take at most ``max_bytes``.
 
-    A larger one is joined by a shuffle, where adaptive execution splits hot keys.
+    Arrays and texts count with all they hold.  A larger side is joined by a
+    shuffle, where adaptive execution splits hot keys.
     """
     table = table.checkpoint(eager=True)
-    return F.broadcast(table) if table.count() <= max_rows else table
+    flexible = [F.coalesce(_value_bytes(F.col(f.name), f.dataType), F.lit(0)) for f in table.schema.fields]
+    total = table.agg(F.sum(sum(flexible, F.lit(16)))).first()[0] or 0
+    return F.broadcast(table) if total <= max_bytes else table
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType | BinaryType):
+        return F.octet_length(value) + 16
+    if isinstance(kind, ArrayType):
+        return F.size(value) * 8 + 24
+    if isinstance(kind, StructType):
+        return F.lit(8 * len(kind.fields) + 16)
+    return F.lit(8)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that what is made of a batch stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
 
 
 def row_keys(doc_id: str = "doc_id", text: str = "text") -> tuple[Column, Column]:

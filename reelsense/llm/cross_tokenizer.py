@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsense.llm.common import read_corpus
+from reelsense.llm.common import read_corpus, small_batches
 from reelsense.llm.store import open_store, write_file
 from reelsense.llm.text_encoder import byte_level_encoder, gather, piece_encoder
 from reelsense.llm.wordscan import mix, text_chunks
@@ -31,7 +31,6 @@ from reelsense.session import fresh_path
 PAIR_SCHEMA = "pair long, n long"
 SLICE_PAIRS = 1_000_000
 _KNOWN_WINDOWS = 300_000
-_ROWS = 2500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -236,7 +235,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = WindowMemo(byte_file, piece_file)
         entry_sum, entry_best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, len(b), _ROWS)):
+        for batch in small_batches(batches):
             known = int(memo.n_links[: len(entry_sum)].sum())
             runs = list(memo.align(batch["text"]))
             counts, best = _judge(files, memo.links[known:])

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from reelsense.llm.common import read_corpus
 from reelsense.llm.wordscan import text_chunks
@@ -147,12 +148,15 @@ def fit_language_model(docs: DataFrame, windows_per_language: int = TRAIN_WINDOW
 
 
 def _predict(net: ByteConvNet, columns: list[str]) -> Callable:
+    """Texts are in the column ``text``, or in the field of that name of the struct ``doc``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            has_letter = pc.fill_null(pc.match_substring_regex(batch["text"], r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            texts = batch["text"] if "text" in batch.schema.names else pc.struct_field(batch["doc"], "text")
+            has_letter = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             total = np.zeros((len(batch), max(1, len(net.languages))))
             if net.languages:
-                for lo, hi, data, offsets in text_chunks(batch["text"]):
+                for lo, hi, data, offsets in text_chunks(texts):
                     total[lo:hi] = _mean_probabilities(net, data, offsets)
             best = total.argmax(axis=1)
             names = np.array([*net.languages, UNKNOWN], dtype=object)
@@ -181,9 +185,9 @@ def identify_languages(docs: DataFrame, net: ByteConvNet) -> DataFrame:
 
     Null texts and texts without a letter are ``und`` with score 0.
     """
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
-    kind = whole.schema["doc"].dataType.simpleString()
-    return whole.mapInArrow(_predict(net, ["doc"]), f"doc {kind}, lang_pred string, score double")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    schema = StructType([whole.schema["doc"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return whole.mapInArrow(_predict(net, ["doc"]), schema)
 
 
 def keep_identified(docs: DataFrame, least_score: float = 0.4) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.llm import set_join
-from reelsense.llm.common import read_corpus, row_keys, small_side
+from reelsense.llm.common import read_corpus, row_keys, small_batches, small_side
 from reelsense.llm.components import connected_components
 from reelsense.llm.wordscan import WHITESPACE, find_words, fold_ascii, mix, ngram_hashes, text_chunks, word_mask
 
@@ -52,7 +52,7 @@ def _sets(ngram: int, probe_pct: int | None) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, sizes, values = [], [], []
             for set_id, size, grams in gram_sets(batch["text"], ngram):
                 if not size or set_id in seen:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from reelsense.llm.components import connected_components
 from reelsense.llm.common import small_side
 
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 750_000
 _RANGES = 16
 
 PROBE_SCHEMA = "set_id long, size int, probe array<long>"
@@ -49,17 +49,13 @@ def families(probes: DataFrame, least_pct: int, probe_pct: int) -> DataFrame:
     the probed tokens at least ``(probe + t - 1) * size`` are shared.
     """
     tokens = probes.select("set_id", "size", F.explode("probe").alias("token"))
-    of_token = Window.partitionBy("token")
-    shared = (
-        tokens.select(
-            "token", "set_id", "size",
-            F.min("set_id").over(of_token).alias("low"),
-            F.max("set_id").over(of_token).alias("high"),
-            F.count(F.lit(1)).over(of_token).alias("uses"),
-        )
+    uses = (
+        tokens.groupBy("token")
+        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count(F.lit(1)).alias("uses"))
         .where("low < high")
-        .dropDuplicates(["token", "set_id"])
+        .select("token", "uses")
     )
+    shared = tokens.join(uses, "token").dropDuplicates(["token", "set_id"])
     of_set = Window.partitionBy("set_id")
     needed = F.expr(f"(size * {probe_pct + least_pct - 100} + 99) div 100")
     prefix = (

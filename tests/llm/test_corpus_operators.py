@@ -346,3 +346,24 @@ def test_a_name_does_not_hide_the_article(page, text):
     long = " ".join(["word"] * 200)
     page, text = page.format(long=long), text.format(long=long)
     assert wrappers.read_page(page, wrappers.article_path(wrappers.infer_pattern(page))) == text
+
+
+def test_many_lines_of_one_text_are_cut_in_one_pass(spark):
+    """Half of 40,000 made-up lines are repeats; a pass per line would take minutes."""
+    import time
+
+    lines = [f"line number {i // 2} of the text" for i in range(40_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    repeated = spark.createDataFrame([(list(range(1, 40_000, 2)),)], "lines array<int>")
+    began = time.monotonic()
+    cut = docs.crossJoin(repeated).select(line_dedup._without_lines(F.col("text"), F.col("lines")).alias("text")).first().text
+    assert cut.split("\n") == lines[::2]
+    assert time.monotonic() - began < 10
+
+
+def test_language_stage_keeps_columns_of_any_name(spark):
+    rows = [(i, "Der Hund und die Katze " * 9 if i % 2 else "the dog and the cat " * 9, "de" if i % 2 else "en", 1) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, `my col` int")
+    kept = language_id.keep_identified(docs)
+    assert kept.columns == docs.columns
+    assert kept.count() > 60
