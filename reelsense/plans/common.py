@@ -32,9 +32,9 @@ def decoded_current_reviews(
     )
 
 
-def training_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The train rows a feature table is built from: latest delivery, valid text, label 0 or 1."""
-    latest = current_reviews(spark, data_dir, ["train"])
+def training_reviews(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
+    """The rows of a split that a feature table takes: latest delivery, valid text, label 0 or 1."""
+    latest = current_reviews(spark, data_dir, [split])
     return latest.filter(training_reason().isNull()).withColumn(
         "text", F.coalesce(decode_utf8("text"), F.lit(""))
     )

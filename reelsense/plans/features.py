@@ -16,7 +16,7 @@ from reelsense.operators.splits import kfold_assign_exact as assign_exact_folds
 from reelsense.operators.validation import training_reason
 from reelsense.operators.vocabulary import MAX_LEN, NUM_WORDS, encode_tokens, fit_vocabulary, pad
 from reelsense.plans.common import training_reviews
-from reelsense.sources.catalog import append_to_table, check_keys, replace_table
+from reelsense.sources.catalog import append_to_table, check_keys, replace_table, table_log
 from reelsense.sources.feature_store import (
     FEATURE_COLUMNS,
     FEATURE_DESCRIPTION,
@@ -24,6 +24,7 @@ from reelsense.sources.feature_store import (
     read_feature_table as read_stored_features,
     write_feature_table as write_stored_features,
 )
+from reelsense.sources.registry import MODEL_NAME
 from reelsense.sources.tables import read_table
 
 VOCABULARY_SUFFIX = "_vocabulary"
@@ -64,16 +65,22 @@ def assemble_features(spark: SparkSession, data_dir: str, num_words: int = NUM_W
 
 
 def build_feature_table(
-    spark: SparkSession, data_dir: str, name: str = FEATURE_TABLE, num_words: int = NUM_WORDS
+    spark: SparkSession,
+    data_dir: str,
+    name: str = FEATURE_TABLE,
+    num_words: int = NUM_WORDS,
+    before: dt.datetime | None = None,
 ) -> DataFrame:
     """Build the keyed feature table from labelled train reviews and replace the stored one.
 
     Each review's latest delivery is checked; invalid text or labels go to a
     quarantine table with the reason.  The fitted vocabulary is stored as a
     table of its own.  The feature table is replaced only after its keys
-    validate.
+    validate.  With ``before``, only deliveries that arrived earlier count.
     """
     reviews = read_table(spark, data_dir, "reviews").filter(F.col("split") == "train")
+    if before is not None:
+        reviews = reviews.filter(F.col("ingested_at") < F.lit(before))
     # Materialised once in the shared checkpoint folder: the quarantine, the
     # vocabulary, the scores and the sequences all read the checked rows.
     checked = latest_reviews(reviews).withColumn("reason", training_reason()).checkpoint(eager=True)
@@ -115,14 +122,15 @@ def to_feature_matrix(features: DataFrame) -> DataFrame:
     return features.select("review_id", vector.cast("array<double>").alias("features"), F.col("labels").alias("label"))
 
 
-def feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_scores(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """The feature table's score and label columns, without its token sequences.
 
     The feature table has exactly one row per valid training review, so these
     rows equal its (review_id, scores, labels) projection; jobs that never
     read ``padded_sequences`` use this and skip the vocabulary and encoding.
+    Another ``split`` gives the rows that the same rules take from it.
     """
-    valid = training_reviews(spark, data_dir).select("review_id", "text", "label")
+    valid = training_reviews(spark, data_dir, split).select("review_id", "text", "label")
     scores = score_sentiment(valid, SentimentRules.from_tables(spark, data_dir), keys=["review_id"], carry=["label"])
     return scores.select("review_id", *SCORE_COLUMNS, F.col("label").alias("labels"))
 
@@ -146,9 +154,12 @@ def _feature_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and labels of the feature table's rows.
 
     These are exactly the valid labelled train reviews, so the splits need not
-    compute scores or sequences to know them.
+    compute scores or sequences to know them.  Deliveries are checked before
+    they are reduced to the latest, so no text goes through the shuffle.
     """
-    return training_reviews(spark, data_dir).select("review_id", F.col("label").alias("labels"))
+    reviews = read_table(spark, data_dir, "reviews").filter(F.col("split") == "train")
+    checked = reviews.select("review_id", "ingested_at", "label", training_reason().isNull().alias("valid"))
+    return latest_reviews(checked).filter("valid").select("review_id", F.col("label").alias("labels"))
 
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +185,52 @@ def fold_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("fold", "label", F.col("count").alias("n"), (F.col("count") / total).alias("share"))
 
 
+def next_months(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
+    """The month starts in UTC that are later than ``first``, up to the first one later than ``last``."""
+    months = [dt.datetime(first.year + first.month // 12, first.month % 12 + 1, 1, tzinfo=dt.timezone.utc)]
+    while months[-1] <= last:
+        months.append(dt.datetime(months[-1].year + months[-1].month // 12, months[-1].month % 12 + 1, 1, tzinfo=dt.timezone.utc))
+    return months
+
+
+def feature_table_versions(spark: SparkSession, data_dir: str, name: str = "default.monthly_features") -> DataFrame:
+    """Replace one feature table month by month, and list each replacement with the models trained after it.
+
+    The table's own log gives the time, row count and folder of each
+    replacement; folders of earlier ones stay readable.  A model belongs to the
+    last replacement whose data ended at or before the model's creation.
+    """
+    reviews = read_table(spark, data_dir, "reviews")
+    span = reviews.agg(*[F.unix_micros(f("ingested_at")).alias(n) for f, n in ((F.min, "first"), (F.max, "last"))]).first()
+    schema = "data_until timestamp, table_version int"
+    if span.first is None:
+        months: list[dt.datetime] = []
+    else:
+        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        months = next_months(*[epoch + dt.timedelta(microseconds=x) for x in (span.first, span.last)])
+    seen = table_log(spark, name).count()
+    for until in months:
+        build_feature_table(spark, data_dir, name, before=until)
+    replaced = table_log(spark, name).filter(F.col("table_version") > seen).withColumn(
+        "table_version", (F.col("table_version") - seen).cast("int")
+    )
+    data = spark.createDataFrame([(until, i + 1) for i, until in enumerate(months)], schema)
+    ends = spark.createDataFrame([(i, until) for i, until in enumerate(months) if i], "table_version int, data_end timestamp")
+    models = read_table(spark, data_dir, "model_versions").filter(F.col("model_name") == MODEL_NAME).select("version", "created_at")
+    spans = data.join(ends, "table_version", "left")
+    after = (F.col("created_at") >= F.col("data_until")) & (F.col("data_end").isNull() | (F.col("created_at") < F.col("data_end")))
+    trained = (
+        F.broadcast(spans).join(models, after).groupBy("table_version").agg(F.array_sort(F.collect_set("version")).alias("model_versions"))
+    )
+    return (
+        replaced.join(data, "table_version").join(trained, "table_version", "left")
+        .select(
+            "table_version", "data_until", "row_count",
+            F.coalesce("model_versions", F.array().cast("array<long>")).alias("model_versions"), "replaced_at", "folder",
+        )
+    )
+
+
 # --- live feature table: first build, then merges by review_id -----------------
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +13,12 @@ from pyspark.sql import functions as F
 from reelsense.operators.metrics import classification_report as report_from_cells
 from reelsense.operators.metrics import confusion_cells, loss_accuracy_columns
 from reelsense.operators.scoring import score_with_every_version, score_with_version
+from reelsense.operators.sentiment import SCORE_COLUMNS, SentimentRules, score_sentiment
 from reelsense.operators.splits import holdout_split as assign_holdout
 from reelsense.operators.splits import kfold_assign as assign_folds
 from reelsense.operators.training import MAX_TRAIN_ROWS, Run, TrainConfig, TrainResult, layer_rows, train_network
-from reelsense.plans.features import build_feature_table, feature_matrix, to_feature_matrix
+from reelsense.plans.common import decoded_current_reviews
+from reelsense.plans.features import build_feature_table, feature_matrix, feature_scores, to_feature_matrix
 from reelsense.sources.feature_store import FEATURE_TABLE, read_feature_table
 from reelsense.sources.registry import MODEL_NAME, PRODUCTION, ModelRegistry, RegistryError, layers_to_rows
 from reelsense.sources.tables import read_table
@@ -208,21 +213,102 @@ def cross_validate_carry_weights(
         h = result.history.copy()
         h["run"] = fold - 1
         histories.append(h)
-    merged = TrainResult(state, pd.concat(histories), 1, NESTEROV)
+    merged = TrainResult(state, pd.concat(histories), NESTEROV)
     return _history_frame(spark, merged, list(range(1, FOLDS + 1)), sizes, NESTEROV.epochs)
 
 
-def register_trained_model(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
-    """Train on every feature row (batch 30) and register the weights as a new version."""
+SETTINGS = (ADAM, *(TrainConfig(batch_size=n) for n in CV_BATCH_SIZES))
+SETTING_SCHEMA = (
+    "setting int, optimizer string, dropout double, batch_size int, n long, val_loss double, val_accuracy double, chosen boolean"
+)
+
+
+def compare_settings(rows: DataFrame, settings: Sequence[TrainConfig], folds: int = FOLDS, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
+    """Cross-validate every setting on the same folds of ``rows`` and mark the one with the lowest held-out loss.
+
+    Each pair of setting and fold is a network of its own with fresh weights;
+    all train side by side.  The first of equal settings is chosen.
+    """
+    runs = [
+        Run(i * folds + fold - 1, val_fold=fold, config=setting) for i, setting in enumerate(settings) for fold in range(1, folds + 1)
+    ]
+    result = train_network(rows, settings[0], runs, max_train_rows=max_train_rows)
+    ends = result.history.sort_values("epoch").groupby("run").tail(1)
+    sums = ends.groupby(ends["run"] // folds)[["n_val", "val_loss_sum", "val_correct"]].sum()
+    losses = [loss / n if n else None for n, loss in zip(sums["n_val"], sums["val_loss_sum"], strict=True)]
+    best = min((loss, i) for i, loss in enumerate(losses) if loss is not None)[1] if any(sums["n_val"]) else 0
+    out = [
+        (i + 1, "adam" if s.optimizer == "adam" else "sgd", s.dropout, s.batch_size, int(n), losses[i], correct / n if n else None, i == best)
+        for i, (s, n, correct) in enumerate(zip(settings, sums["n_val"], sums["val_correct"], strict=True))
+    ]
+    return rows.sparkSession.createDataFrame(out, SETTING_SCHEMA)
+
+
+def select_training_settings(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
+    """Held-out loss and accuracy of six training settings over the feature rows, and the best of them."""
+    rows = assign_folds(feature_matrix(spark, data_dir), "review_id", FOLDS)
+    return compare_settings(rows, SETTINGS, max_train_rows=max_train_rows)
+
+
+def _register_candidate(spark: SparkSession, data_dir: str, max_train_rows: int) -> tuple[ModelRegistry, int]:
+    """Train on every feature row (batch 30) and register the weights; the registry and the new version."""
     versions, weights = _registry_inputs(spark, data_dir)
     registry = ModelRegistry.create(spark, versions, weights)
     rows = feature_matrix(spark, data_dir).filter(F.col("label").isNotNull())
     result = train_network(rows, TrainConfig(batch_size=30), [Run(0)], max_train_rows=max_train_rows)
     layers = layers_to_rows(spark, layer_rows(result.params(0)))
-    version = registry.register(MODEL_NAME, layers, description="nesterov sgd, dropout 0.3, all feature rows")
+    return registry, registry.register(MODEL_NAME, layers, description="nesterov sgd, dropout 0.3, all feature rows")
+
+
+def register_trained_model(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
+    """Train on every feature row and register the weights as a new version; its layer rows."""
+    registry, version = _register_candidate(spark, data_dir, max_train_rows)
     return registry.layer_rows(MODEL_NAME, version)
 
 
+RELEASE_SCHEMA = (
+    "role string, version long, test_n long, loss double, accuracy double, probe_probability double, stage string"
+)
+
+
+def release_if_better(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
+    """Train a candidate on the train split and make it Production only if it does better on the test split.
+
+    Both models score the same test rows and the probe vector before any stage
+    changes.  The candidate is released if its loss is lower and its answer to
+    the probe is a finite number.
+    """
+    registry, candidate = _register_candidate(spark, data_dir, max_train_rows)
+    production = registry.production_version(MODEL_NAME)
+    weights = registry.weights()
+    test = to_feature_matrix(feature_scores(spark, data_dir, "test")).checkpoint(eager=True)
+    probe = spark.createDataFrame([(PROBE,)], "features array<double>")
+    found = {}
+    for role, version in (("production", production), ("candidate", candidate)):
+        metrics = score_with_version(test, weights, MODEL_NAME, version).agg(*loss_accuracy_columns()).first()
+        answer = score_with_version(probe, weights, MODEL_NAME, version).first().probability
+        found[role] = (version, int(metrics.n), metrics.loss, metrics.accuracy, answer)
+    old, new = found["production"], found["candidate"]
+    better = bool(new[1]) and new[2] < old[2] and new[4] is not None and math.isfinite(new[4])
+    if better:
+        registry.promote(MODEL_NAME, candidate)
+    stages = {r.version: r.stage for r in registry.versions().filter(F.col("model_name") == MODEL_NAME).select("version", "stage").collect()}
+    return spark.createDataFrame([(role, *values, stages[values[0]]) for role, values in found.items()], RELEASE_SCHEMA)
+
+
+def classify_unlabelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A class from the Production model for every review whose latest delivery has no label of 0 or 1."""
+    versions, weights = _registry_inputs(spark, data_dir)
+    version = resolve_production(versions, weights)
+    labelled = F.coalesce(F.col("label").isin(0, 1), F.lit(False))
+    docs = decoded_current_reviews(spark, data_dir).filter(~labelled)
+    scores = score_sentiment(docs, SentimentRules.from_tables(spark, data_dir), keys=["review_id"], carry=["movie_id", "split"])
+    rows = scores.select("review_id", "movie_id", "split", F.array(*SCORE_COLUMNS).alias("features"))
+    return score_with_version(rows, weights, MODEL_NAME, version).select(
+        "review_id", "movie_id", "split", F.lit(version).cast("long").alias("version"), "probability", "predicted"
+    )
+
+
 RETRAIN_SCHEMA = "role string, version bigint, holdout_n bigint, loss double, accuracy double, promoted boolean"
 
 

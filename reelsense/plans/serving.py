@@ -30,14 +30,17 @@ PERCENTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 
 
-def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def checked_requests(spark: SparkSession, data_dir: str, rows: Column | None = None) -> DataFrame:
     """Each logged request once, with its failing check (``reason``) and, if scorable, its score.
 
+    ``rows`` picks requests by their own columns; copies are equal in them, so the scan can filter.
+
     The served version's weights are unrolled into literal arithmetic (the
     registry is small and size-checked), so validation and scoring add no
     join and stay inside code generation.
     """
-    requests = distinct_requests(read_table(spark, data_dir, "scoring_requests"))
+    requests = read_table(spark, data_dir, "scoring_requests")
+    requests = distinct_requests(requests if rows is None else requests.filter(rows))
     weights = read_table(spark, data_dir, "model_weights")
     checked = with_known_version(requests, weights).withColumn("reason", request_reason(F.col("_known"))).drop("_known")
     safe = checked.withColumn("features", F.when(F.col("reason").isNull(), F.col("features")))
@@ -179,13 +182,19 @@ def scorable_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked_requests(spark, data_dir).filter(F.col("reason").isNull())
 
 
+def _window_bins(spark: SparkSession, data_dir: str, features: dict, by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Bin counts of the baseline and of the current window, from one pass over the requests of both."""
+    base, current = (in_window(F.col("ts"), *w) for w in ((BASELINE_START, BASELINE_END), (CURRENT_START, CURRENT_END)))
+    windows = F.filter(F.array(F.when(base, 0), F.when(current, 1)), lambda w: w.isNotNull())
+    rows = checked_requests(spark, data_dir, base | current).filter(F.col("reason").isNull())
+    rows = rows.withColumn("in_window", F.explode(windows))
+    counts = bin_counts(rows, features, [*by, "in_window"]).checkpoint(eager=True)
+    return tuple(counts.filter(F.col("in_window") == i).drop("in_window") for i in (0, 1))
+
+
 def detect_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of each served feature: the last 30 days of requests against January 2026."""
-    rows = scorable_requests(spark, data_dir).select("ts", "features")
-    cols = feature_columns()
-    base = bin_counts(rows.filter(in_window(F.col("ts"), BASELINE_START, BASELINE_END)), cols)
-    cur = bin_counts(rows.filter(in_window(F.col("ts"), CURRENT_START, CURRENT_END)), cols)
-    return psi(base, cur)
+    return psi(*_window_bins(spark, data_dir, feature_columns()))
 
 
 def drift_train_vs_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,11 +213,8 @@ def drift_train_vs_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of served probabilities per version, last 30 days against January 2026."""
-    rows = scorable_requests(spark, data_dir).select("ts", "model_version", "probability")
-    cols = {"probability": (F.col("probability"), 0.0, 1.0)}
-    base = bin_counts(rows.filter(in_window(F.col("ts"), BASELINE_START, BASELINE_END)), cols, ["model_version"])
-    cur = bin_counts(rows.filter(in_window(F.col("ts"), CURRENT_START, CURRENT_END)), cols, ["model_version"])
-    return psi(base, cur, by=["model_version"]).drop("feature")
+    bins = _window_bins(spark, data_dir, {"probability": (F.col("probability"), 0.0, 1.0)}, ("model_version",))
+    return psi(*bins, by=["model_version"]).drop("feature")
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:

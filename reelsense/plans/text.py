@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.functions.text import sequence_tokens
@@ -30,17 +32,21 @@ def fit_train_vocabulary(spark: SparkSession, data_dir: str, num_words: int = NU
     return fit_vocabulary(training_tokens(spark, data_dir), "review_id", num_words)
 
 
+def _tokens_and_vocabulary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training tokens and the vocabulary fitted on them, each worked out once."""
+    tokens = training_tokens(spark, data_dir).checkpoint(eager=True)
+    return tokens, fit_vocabulary(tokens, "review_id").checkpoint(eager=True)
+
+
 def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training review's words as vocabulary ids, full length, unknown words as 1."""
-    tokens = training_tokens(spark, data_dir)
-    vocabulary = fit_vocabulary(tokens, "review_id")
+    tokens, vocabulary = _tokens_and_vocabulary(spark, data_dir)
     return encode_tokens(tokens, vocabulary, "review_id")
 
 
 def pad_sequences(spark: SparkSession, data_dir: str, max_len: int = MAX_LEN) -> DataFrame:
     """Training id sequences cut or zero-padded at the end to exactly ``max_len`` entries."""
-    tokens = training_tokens(spark, data_dir)
-    vocabulary = fit_vocabulary(tokens, "review_id")
+    tokens, vocabulary = _tokens_and_vocabulary(spark, data_dir)
     ids = encode_tokens(tokens, vocabulary, "review_id", max_len=max_len)
     return ids.select("review_id", pad(F.col("ids"), max_len).alias("padded_sequences"))
 
@@ -60,6 +66,41 @@ def encode_with_saved_vocabulary(
     )
 
 
+def word_weights(reviews: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """How far each vocabulary word speaks for label 1: ``word`` and ``weight``, the difference of smoothed log shares.
+
+    ``reviews`` holds ``label`` (0 or 1) and ``tokens``.
+    """
+    known = F.broadcast(vocabulary.select("word"))  # capped by the vocabulary's size
+    uses = reviews.select("label", F.explode("tokens").alias("word")).join(known, "word")
+    counts = uses.groupBy("word").agg(*[F.count_if(F.col("label") == c).alias(f"n{c}") for c in (0, 1)]).checkpoint(eager=True)
+    total = counts.agg(F.count(F.lit(1)).alias("words"), F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).first()
+
+    def share(c: int) -> Column:
+        return F.log((F.col(f"n{c}") + 1) / F.lit(float((total[f"n{c}"] or 0) + total.words)))
+
+    return counts.select("word", (share(1) - share(0)).alias("weight"))
+
+
+def classify_test_reviews_by_words(spark: SparkSession, data_dir: str, num_words: int = NUM_WORDS) -> DataFrame:
+    """Classify the test split by word weights learned on the train split, every use of a word counted.
+
+    Weights add up as decimals, so a result doesn't depend on their order.
+    """
+    train = training_reviews(spark, data_dir).select("review_id", "label", sequence_tokens("text").alias("tokens")).checkpoint(eager=True)
+    sizes = train.agg(*[F.count_if(F.col("label") == c).alias(f"n{c}") for c in (0, 1)]).first()
+    if not sizes.n0 or not sizes.n1:
+        raise ValueError("a class has no training reviews")
+    weights = word_weights(train, fit_vocabulary(train, "review_id", num_words))
+    prior = math.log(sizes.n1 / sizes.n0)
+    docs = decoded_current_reviews(spark, data_dir).filter((F.col("split") == "test") & F.col("label").isin(0, 1))
+    words = docs.select("review_id", "label", F.explode_outer(sequence_tokens("text")).alias("word"))
+    total = F.sum(F.col("weight").cast("decimal(18,15)")).cast("double")
+    scored = words.join(F.broadcast(weights), "word", "left").groupBy("review_id", "label").agg(total.alias("total"))
+    log_odds = F.coalesce("total", F.lit(0.0)) + F.lit(prior)
+    return scored.select("review_id", "label", log_odds.alias("log_odds")).withColumn("predicted", (F.col("log_odds") > 0).cast("int"))
+
+
 def oov_rate_by_split(spark: SparkSession, data_dir: str, max_len: int = MAX_LEN) -> DataFrame:
     """Share of each split's tokens outside the train vocabulary, and documents over the cap."""
     vocabulary = checked_vocabulary(fit_train_vocabulary(spark, data_dir))

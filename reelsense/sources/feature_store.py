@@ -31,7 +31,8 @@ def write_feature_table(
 ) -> DataFrame:
     """Replace table ``name`` with ``features`` after rejecting null or repeated keys.
 
-    The key and the description are recorded with the table.  A missing old
+    The key and the description are recorded with the table, and the
+    replacement in its log.  A missing old
     table is not an error; a bad key raises before the old table is touched.
     """
     rows = features.select(*FEATURE_COLUMNS)
@@ -42,6 +43,7 @@ def write_feature_table(
         comment=description,
         properties={"primary_keys": key},
         validate=lambda written: check_keys(written, [key]),
+        logged=True,
     )
 
 

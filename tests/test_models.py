@@ -215,3 +215,61 @@ def test_unrolled_scoring_equals_array_scoring(spark):
     assert literal.keys() == arrays.keys()
     for k, p in arrays.items():
         assert (p is None and literal[k] is None) or abs(p - literal[k]) < 1e-12
+
+
+def test_settings_are_compared_on_the_same_folds(spark):
+    """Every row is held out once per setting, the lowest loss is chosen, and a single run gives the same numbers."""
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=4).tolist(), int(i % 3 == 0), i % 2 + 1) for i in range(120)]
+    table = spark.createDataFrame(rows, "review_id long, features array<double>, label long, fold int")
+    settings = [tr.TrainConfig(epochs=3, batch_size=n) for n in (10, 40)] + [tr.TrainConfig(epochs=3, dropout=0.5, optimizer="adam")]
+    found = models.compare_settings(table, settings, folds=2).orderBy("setting").collect()
+    assert [(r.setting, r.optimizer, r.batch_size, r.n) for r in found] == [(1, "sgd", 10, 120), (2, "sgd", 40, 120), (3, "adam", 20, 120)]
+    assert [r.chosen for r in found] == [r.val_loss == min(x.val_loss for x in found) for r in found]
+    alone = tr.train_network(table, settings[1], [tr.Run(2, val_fold=1), tr.Run(3, val_fold=2)]).history
+    last = alone[alone.epoch == 3]
+    assert found[1].val_loss == pytest.approx(last.val_loss_sum.sum() / 120)
+
+
+def test_carried_weights_start_from_the_fold_before(spark, monkeypatch):
+    """Each fold starts with the state in which the one before it ended."""
+    starts, ends = [], []
+    train = models.train_network
+
+    def watched(*args, init=None, **more):
+        result = train(*args, init=init, **more)
+        starts.append(init and init[0])
+        ends.append(result.states[0])
+        return result
+
+    monkeypatch.setattr(models, "train_network", watched)
+    history = models.cross_validate_carry_weights(spark, data_dir("sf0.001"), "default.carry_test").collect()
+    assert sorted(r.step for r in history) == list(range(1, 151))
+    assert starts[0] is None
+    for start, end in zip(starts[1:], ends[:-1], strict=True):
+        assert np.array_equal(start, end)
+
+
+def test_release_follows_the_losses(spark):
+    found = {r.role: r for r in models.release_if_better(spark, data_dir("sf0.001")).collect()}
+    old, new = found["production"], found["candidate"]
+    assert new.version > old.version and old.test_n == new.test_n > 0
+    released = new.loss < old.loss
+    assert (old.stage, new.stage) == (("Archived", "Production") if released else ("Production", "None"))
+
+
+def test_unlabelled_reviews_get_a_class(spark):
+    from reelsense.plans.common import decoded_current_reviews
+
+    d = data_dir("sf0.001")
+    found = {r.review_id for r in models.classify_unlabelled_reviews(spark, d).select("review_id").collect()}
+    latest = decoded_current_reviews(spark, d).select("review_id", "label").collect()
+    assert found == {r.review_id for r in latest if r.label not in (0, 1)}
+
+
+def test_retraining_compares_on_one_holdout(spark):
+    rows = models.retrain_on_drift(spark, data_dir("sf0.01")).collect()
+    if rows:
+        old, new = sorted(rows, key=lambda r: r.role, reverse=True)
+        assert (old.role, new.role) == ("production", "candidate") and old.holdout_n == new.holdout_n > 0
+        assert new.promoted == (new.loss < old.loss)
