@@ -2,11 +2,12 @@
 
 A page's token stream of tags and text is aligned with the host's pattern so
 far.  Where the two differ, the pattern gets an optional group; elements that
-follow each other under one tag become a repeated group; text becomes a slot.
-There are no alternatives in a pattern, so it is a union-free regular
+follow each other under one tag become a repeated group.  Text that is the same
+on most pages stays in the pattern as its constant text; other text becomes a
+slot.  There are no alternatives in a pattern, so it is a union-free regular
 expression.  The article or main element that holds most of a host's text is its
-article, and every page's text is read from there.  Where there is none, all
-text outside page furniture is read.
+article, and every page's text is read from there.  Where there is none, a
+page's text is what fills the slots outside page furniture.
 
 Patterns are inferred within tasks and merged per host, so a host with very
 many pages sends one small pattern per batch.
@@ -17,9 +18,11 @@ from __future__ import annotations
 import html as html_entities
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from hashlib import blake2b
 from itertools import takewhile
 
 import pyarrow as pa
@@ -39,6 +42,10 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 #: Elements without content, elements that begin a new block, and elements that are never article text.
+MAX_DEPTH = 150
+#: Constant text is on at least half of a host's pages, of which there must be this many.
+LEAST_PAGES = 10
+_TEXTS = 64
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 BLOCK = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -58,20 +65,26 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 
 @dataclass
 class Group:
-    """A part of a pattern: an element, how it occurs, how much text its slots held, and its parts in order."""
+    """A part of a pattern: an element, how it occurs, how much text its slots held, and its parts in order.
+
+    ``texts`` counts the pages on which a slot held a text, by the text's key.
+    Only the most frequent are kept, with counts too low by at most one in
+    :data:`_TEXTS` of all.  The root counts its pages in ``chars``.
+    """
 
     name: str
     optional: bool = False
     repeated: bool = False
     chars: int = 0
     parts: list[Group] = field(default_factory=list)
+    texts: dict[int, int] = field(default_factory=dict)
 
     def packed(self) -> list:
-        return [self.name, int(self.optional), int(self.repeated), self.chars, [p.packed() for p in self.parts]]
+        return [self.name, int(self.optional), int(self.repeated), self.chars, [p.packed() for p in self.parts], list(self.texts.items())]
 
     @staticmethod
     def unpacked(data: list) -> Group:
-        return Group(data[0], bool(data[1]), bool(data[2]), data[3], [Group.unpacked(p) for p in data[4]])
+        return Group(data[0], bool(data[1]), bool(data[2]), data[3], [Group.unpacked(p) for p in data[4]], dict(data[5]))
 
 
 def element_name(tag: str, attributes: str) -> str:
@@ -82,6 +95,19 @@ def element_name(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted({re.sub(r"[\W\d_]+", "-", v).strip("-") for v in values} - {""})])
 
 
+def block_text(run: list[str]) -> str:
+    """The text of a block from its pieces: references decoded, white space as one space."""
+    return " ".join(html_entities.unescape("".join(run)).split())
+
+
+def text_key(names: list[str], text: str) -> int | None:
+    """Tells a block's text and the elements around it from others; None within an article, which is no template."""
+    if any(map(is_article, names)):
+        return None
+    place = "/".join(name.lstrip("!") for name in names)
+    return int.from_bytes(blake2b(f"{place} {text}".encode(errors="replace"), digest_size=7).digest())
+
+
 def is_article(name: str) -> bool:
     tag, *words = name.split(".")
     return tag in ("article", "main") or bool(ARTICLE_NAMES & set(words))
@@ -89,8 +115,9 @@ def is_article(name: str) -> bool:
 
 @lru_cache(10_000)
 def has_furniture_name(name: str) -> bool:
+    """Whether classes, id or role name a block as furniture; elements within a line are part of its text."""
     tag, *words = name.split(".")
-    return bool(FURNITURE_NAMES & set(words)) and tag not in ("html", "body")
+    return bool(FURNITURE_NAMES & set(words)) and tag in BLOCK and tag not in ("html", "body")
 
 
 def is_furniture(name: str) -> bool:
@@ -99,8 +126,13 @@ def is_furniture(name: str) -> bool:
 
 
 def page_events(page: str) -> Iterator[tuple[str, str]]:
-    """``open``, ``close`` and ``text`` events with every element closed, also where the page leaves that out."""
+    """``open``, ``close`` and ``text`` events with every element closed, also where the page leaves that out.
+
+    Elements nested deeper than :data:`MAX_DEPTH` are closed at once, so what they hold belongs to those around
+    them.  Articles and furniture still nest for another third of that depth.
+    """
     stack: list[tuple[str, str]] = []
+    flat: Counter[str] = Counter()
 
     def close_to(depth: int) -> Iterator[tuple[str, str]]:
         while len(stack) > depth:
@@ -111,6 +143,10 @@ def page_events(page: str) -> Iterator[tuple[str, str]]:
             yield "text", token["text"]
         elif token["tag"] is not None:
             tag = token["tag"].lower()
+            if token["end"] and flat[tag]:
+                flat[tag] -= 1
+                yield from (("open", tag), ("close", tag))
+                continue
             if token["end"]:
                 depth = next((i for i in reversed(range(len(stack))) if stack[i][0] == tag), None)
                 if depth is not None:
@@ -125,8 +161,12 @@ def page_events(page: str) -> Iterator[tuple[str, str]]:
                     break
             name = element_name(tag, token["attributes"])
             yield "open", name
+            nests = len(stack) < MAX_DEPTH or len(stack) < MAX_DEPTH * 4 // 3 and (tag in FURNITURE_TAGS or is_article(name))
             if tag in VOID or token["attributes"].endswith("/"):
                 yield "close", name
+            elif not nests:
+                yield "close", name
+                flat[tag] += 1
             else:
                 stack.append((tag, name))
     yield from close_to(0)
@@ -203,11 +243,15 @@ def align(ours: list[Group], theirs: list[Group]) -> list[Group]:
 
 
 def merge(a: Group, b: Group) -> Group:
-    return Group(a.name, a.optional or b.optional, a.repeated or b.repeated, a.chars + b.chars, align(a.parts, b.parts))
+    texts = dict(Counter(a.texts) + Counter(b.texts)) if a.texts and b.texts else a.texts or b.texts
+    if len(texts) > _TEXTS:
+        rest = sorted(texts.values(), reverse=True)[_TEXTS]
+        texts = {key: n - rest for key, n in texts.items() if n > rest}
+    return Group(a.name, a.optional or b.optional, a.repeated or b.repeated, a.chars + b.chars, align(a.parts, b.parts), texts)
 
 
 def _as_optional(part: Group) -> Group:
-    return Group(part.name, True, part.repeated, part.chars, part.parts)
+    return Group(part.name, True, part.repeated, part.chars, part.parts, part.texts)
 
 
 def fold(parts: list[Group]) -> list[Group]:
@@ -228,16 +272,44 @@ def fold(parts: list[Group]) -> list[Group]:
 
 def infer_pattern(page: str) -> Group:
     """The pattern of a single page."""
-    stack = [Group("")]
+    stack, hidden, seen = [Group("", chars=1)], 0, set()
+    run: list[str] = []
+    begun: tuple[Group, list[str]] | None = None
+
+    def end_block() -> None:
+        """Note the text of a block at its first slot, once for a page."""
+        nonlocal begun
+        if begun:
+            key = text_key(begun[1], block_text(run))
+            if key is not None and key not in seen:
+                seen.add(key)
+                begun[0].texts = {key: 1}
+        run.clear()
+        begun = None
+
     for kind, value in marked_events(page):
+        if kind == "text":
+            if not hidden:
+                run.append(value)
+            if not value.isspace():
+                slot = Group("#", chars=len(value))
+                stack[-1].parts.append(slot)
+                if not hidden and not begun:
+                    begun = slot, [group.name for group in stack[1:]]
+            continue
+        tag = value.split(".")[0].lstrip("!")
+        if tag in BLOCK:
+            end_block()
+        elif tag == "br" and not hidden:
+            run.append(" ")
+        hidden += is_furniture(value) * (1 if kind == "open" else -1)
         if kind == "open":
             stack.append(Group(value))
-        elif kind == "close":
+        else:
             done = stack.pop()
             done.parts = fold(done.parts)
             stack[-1].parts.append(done)
-        elif not value.isspace():
-            stack[-1].parts.append(Group("#", chars=len(value)))
+    end_block()
     stack[0].parts = fold(stack[0].parts)
     return stack[0]
 
@@ -272,27 +344,42 @@ def path_around_articles(pattern: Group) -> list[str]:
     return [names[0] for names in takewhile(lambda names: len(set(names)) == 1, levels)]
 
 
-def main_text(page: str, path: list[str]) -> str:
-    """The blocks of text inside the elements at ``path``, without furniture, one to a line.
+def constant_texts(pattern: Group) -> list[int]:
+    """Keys of the texts that at least half of a host's pages have in one place; none for a host of few pages."""
+    found, groups = [], [pattern]
+    while groups:
+        group = groups.pop()
+        found += [key for key, n in group.texts.items() if 2 * n >= pattern.chars]
+        groups += group.parts
+    return found if pattern.chars >= LEAST_PAGES else []
+
+
+def main_text(page: str, path: list[str], constants: frozenset[int] = frozenset()) -> str:
+    """The blocks of text inside the elements at ``path``, without furniture and constant texts, one to a line.
 
     Empty if the page has text in an article elsewhere, which this path would lose.
     """
     blocks: list[str] = []
     run: list[str] = []
     names: list[str] = []
+    begun: list[str] | None = None
     hidden = 0
 
     def end_block() -> None:
-        text = " ".join(html_entities.unescape("".join(run)).split())
-        if text:
+        nonlocal begun
+        text = block_text(run)
+        if text and not (constants and text_key(begun or [], text) in constants):
             blocks.append(text)
         run.clear()
+        begun = None
 
     for kind, value in marked_events(page):
         if kind == "text":
             if hidden:
                 continue
             if names[: len(path)] == path:
+                if begun is None and not value.isspace():
+                    begun = list(names)
                 run.append(value)
             elif not value.isspace() and any(map(is_article, names)):
                 return ""
@@ -312,9 +399,16 @@ def main_text(page: str, path: list[str]) -> str:
     return "\n".join(blocks)
 
 
-def read_page(page: str, path: list[str]) -> str:
-    """The main text of a page by its host's path, or by its own pattern where that finds nothing or too little."""
-    return main_text(page, path) or main_text(page, path_around_articles(infer_pattern(page)))
+def read_page(page: str, path: list[str], constants: frozenset[int] = frozenset()) -> str:
+    """The main text of a page by its host's path, or by its own pattern where that finds nothing or too little.
+
+    A page of constant texts alone is a copy of others of its host, and keeps them.
+    """
+    for known in (constants, frozenset()) if constants else (constants,):
+        text = main_text(page, path, known) or main_text(page, path_around_articles(infer_pattern(page)), known)
+        if text:
+            return text
+    return ""
 
 
 def host_of(url: Column) -> Column:
@@ -340,14 +434,15 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, its ``pattern`` (JSON) and the ``path`` of its article, from all pages of the host."""
+    """``host``, its ``pattern`` (JSON), the ``path`` of its article and its ``constants``, from all pages of the host."""
 
     def join_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         host, pattern = None, Group("")
 
         def row() -> pa.RecordBatch:
             columns = [pa.array([host]), pa.array([json.dumps(pattern.packed())]), pa.array([article_path(pattern)], pa.list_(pa.string()))]
-            return pa.record_batch(columns, names=["host", "pattern", "path"])
+            columns.append(pa.array([constant_texts(pattern)], pa.list_(pa.int64())))
+            return pa.record_batch(columns, names=["host", "pattern", "path", "constants"])
 
         for batch in batches:
             for name, packed in zip(batch["host"].to_pylist(), batch["pattern"].to_pylist(), strict=True):
@@ -362,7 +457,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     parts = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(_infer, "host string, pattern string")
     return (
         parts.repartition("host").sortWithinPartitions("host", "pattern")
-        .mapInArrow(join_patterns, "host string, pattern string, path array<string>")
+        .mapInArrow(join_patterns, "host string, pattern string, path array<string>, constants array<long>")
     )
 
 
@@ -373,18 +468,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     without a host share one pattern.  A page that lacks the host's article
     element, or has others besides, is read by its own pattern.
     """
-    wrappers = small_side(infer_wrappers(pages).select("host", "path"))
+    wrappers = small_side(infer_wrappers(pages).select("host", "path", "constants"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, path in zip(batch["html"], batch["path"].to_pylist(), strict=True):
-                texts.append(read_page(page.as_py() or "", path))
+            for page, path, keys in zip(batch["html"], batch["path"].to_pylist(), batch["constants"].to_pylist(), strict=True):
+                texts.append(read_page(page.as_py() or "", path, frozenset(keys)))
             columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.record_batch(columns, names=["page_id", "url", "text", "n_chars"])
 
     keyed = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    found = keyed.join(wrappers, "host").select("page_id", "url", "html", "path")
+    found = keyed.join(wrappers, "host").select("page_id", "url", "html", "path", "constants")
     return found.mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 
 

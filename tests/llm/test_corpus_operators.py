@@ -367,3 +367,37 @@ def test_language_stage_keeps_columns_of_any_name(spark):
     kept = language_id.keep_identified(docs)
     assert kept.columns == docs.columns
     assert kept.count() > 60
+
+
+def page_texts(spark, pages: list[str]) -> list[str]:
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_text_on_every_page_of_a_host_is_template(spark):
+    """Made-up pages without an article element; two of them are copies."""
+    bodies = [" ".join(f"word{i * j}" for j in range(1, 30)) for i in range(20)]
+    bodies[7] = bodies[6]
+    page = "<div><h2>My site</h2><p>Subscribe to our letter today</p><p>{}</p><p>Second {}</p></div><div>All rights reserved</div>"
+    assert page_texts(spark, [page.format(b, i) for i, b in enumerate(bodies)]) == [f"{b}\nSecond {i}" for i, b in enumerate(bodies)]
+
+
+def test_a_host_of_copies_keeps_its_text(spark):
+    assert page_texts(spark, ["<p>One text</p><p>for all</p>"] * 9) == ["One text\nfor all"] * 9
+
+
+def test_elements_within_a_line_are_never_furniture(spark):
+    page = "<article><p>Text on <span class='search'>search</span> engines</p></article>"
+    assert page_texts(spark, [page]) == ["Text on search engines"]
+
+
+def test_pages_may_nest_without_end(spark):
+    """Thousands of made-up unclosed elements around an article, and inside one."""
+    pages = ["<div>" * 3000 + "<nav>Menu</nav><article><h1>Deep</h1><div>inner</div><p>text</p></article></div>out", "<article>" + "<div>a" * 3000]
+    found = page_texts(spark, [*pages, "<nav>" * 3000 + "x"])
+    assert found == ["Deep\ninner\ntext", "\n".join("a" * 3000), ""]
+
+
+def test_no_pages(spark):
+    assert page_texts(spark, []) == []
