@@ -48,11 +48,12 @@ def families(probes: DataFrame, least_pct: int, probe_pct: int) -> DataFrame:
     For sets of a and b tokens the overlap is at least ``t(a+b)/(1+t)``, so of
     the probed tokens at least ``(probe + t - 1) * size`` are shared.
     """
-    tokens = probes.select("set_id", "size", F.explode("probe").alias("token"))
+    tokens = probes.select("set_id", "size", F.explode("probe").alias("token")).repartition("token")
+    # The same columns as the join below needs, so that both read one shuffle and the sets are formed once.
     uses = (
         tokens.groupBy("token")
-        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count(F.lit(1)).alias("uses"))
-        .where("low < high")
+        .agg(*[f(c).alias(n) for f, c, n in ((F.min, "set_id", "low"), (F.max, "set_id", "high"), (F.max, "size", "size"))], F.count(F.lit(1)).alias("uses"))
+        .where("low < high AND size > 0")
         .select("token", "uses")
     )
     shared = tokens.join(uses, "token").dropDuplicates(["token", "set_id"])
