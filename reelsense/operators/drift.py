@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BINS = 10
@@ -85,3 +85,43 @@ def psi(
             F.col("current_n").cast("long"),
         )
     )
+
+
+def drift_starts(daily_counts: DataFrame, bins: int = BINS) -> DataFrame:
+    """The day from which each feature's values differ most from those before it.
+
+    ``daily_counts`` has columns day, feature, bin, n.  Every day but the first
+    is a candidate.  Its ``gain`` is how much likelier the values are under two
+    distributions, one up to it and one from it on, than under one; the
+    earliest day wins a tie.  ``psi`` compares the two parts.  A feature seen on
+    a single day gives no row.
+    """
+    # One row per feature and day, so a window holds as many rows as there are days.
+    daily = daily_counts.groupBy("feature", "day").pivot("bin", list(range(bins))).agg(F.sum("n")).fillna(0)
+    whole = Window.partitionBy("feature")
+    earlier = whole.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+
+    def each_bin(over) -> Column:
+        return F.array(*[F.sum(F.col(str(i))).over(over) for i in range(bins)])
+
+    parts = daily.select("feature", "day", each_bin(earlier).alias("before"), each_bin(whole).alias("total"))
+    parts = parts.filter(F.col("before")[0].isNotNull())
+    parts = parts.withColumn("after", F.zip_with("total", "before", lambda t, b: t - b))
+
+    def log_likelihood(counts: str) -> Column:
+        size = sum((F.col(counts)[i] for i in range(1, bins)), F.col(counts)[0])
+        terms = [F.when(F.col(counts)[i] > 0, F.col(counts)[i] * F.log(F.col(counts)[i] / size)).otherwise(0.0) for i in range(bins)]
+        return sum(terms[1:], terms[0])
+
+    gain = F.round(log_likelihood("before") + log_likelihood("after") - log_likelihood("total"), 6) + F.lit(0.0)
+    best = F.max_by(F.struct("day", "gain", "before", "after"), F.struct("gain", -F.unix_date("day")))
+    starts = parts.withColumn("gain", gain).groupBy("feature").agg(best.alias("_b")).select("feature", "_b.*")
+
+    def counts_of(part: str) -> DataFrame:
+        return starts.select("feature", F.posexplode(part).alias("bin", "n"))
+
+    stability = psi(counts_of("before"), counts_of("after"), bins=bins)
+    return starts.join(stability, "feature").select(
+        "feature", F.col("day").alias("start_day"), "gain", "psi", "drifted",
+        F.col("baseline_n").alias("before_n"), F.col("current_n").alias("after_n"),
+    )

@@ -1,17 +1,16 @@
 """Lexicon-and-rule sentiment scores (the VADER method of Hutto and Gilbert, 2014).
 
-The scorer is expressed as relational work over the rule tables:
-
-1. Tokenise each document into an array of token structs (array functions).
-2. ``posexplode_outer`` the tokens and look each one up in the rule tables
-   with broadcast joins (lexicon, boosters, negators, two- and three-word
-   idioms).  The rule tables are size-checked before they are broadcast.
-3. Give every token its context (the three tokens before it, the one after)
-   with ``lag``/``lead`` over a window partitioned by the document key.  The
-   input is already hash-partitioned on that key, so the window adds a sort
-   but no shuffle.
+The scorer is expressed as relational work over the rule tables, hits first:
+
+1. Tokenise each document and explode its tokens, each with the three tokens
+   before it and the two after it, so no window is needed to find them again.
+2. Look each token up in the word rules and keep the lexicon's words only,
+   plus one row per document that carries documents without any.
+3. Look up the context (boosters, negators, idioms) of the words that are left.
+   The rule tables are size-checked before they are broadcast.
 4. Apply the rules as plain column arithmetic (inside code generation).
-5. Sum per document with a hash aggregate that reuses the same partitioning.
+5. Sum per document with a hash aggregate, which needs no shuffle when the
+   input is already partitioned on the document key.
 
 Constants of the method, as published:
 """
@@ -19,9 +18,9 @@ Constants of the method, as published:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.functions.text import count_char, is_all_caps, sentiment_tokens
@@ -62,7 +61,7 @@ class SentimentRules:
     boosters: DataFrame  # term, shift
     negators: DataFrame  # term
     idioms: DataFrame  # phrase, valence
-    _checked: bool = False
+    _lookups: tuple[DataFrame, DataFrame] | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "SentimentRules":
@@ -74,13 +73,24 @@ class SentimentRules:
         ).checked()
 
     def checked(self) -> "SentimentRules":
-        """The same tables, each hinted for broadcast once its size is checked."""
-        if self._checked:
+        """The same rules with their lookup tables, hinted for broadcast once their sizes are checked."""
+        if self._lookups:
             return self
-        lexicon, boosters, negators, idioms = broadcast_all_if_small(
-            [self.lexicon, self.boosters, self.negators.dropDuplicates(["term"]), self.idioms], RULE_BROADCAST_MAX_ROWS
+        return replace(self, _lookups=tuple(broadcast_all_if_small([self._words(), self.idioms], RULE_BROADCAST_MAX_ROWS)))
+
+    def _words(self) -> DataFrame:
+        """One row per word that any rule knows: its valence, its booster shift and whether it negates."""
+        no_number = F.lit(None).cast("double")
+        rows = (
+            self.lexicon.select("term", "valence", no_number.alias("shift"), F.lit(False).alias("negates"))
+            .unionByName(self.boosters.select("term", no_number.alias("valence"), "shift", F.lit(False).alias("negates")))
+            .unionByName(self.negators.select("term", no_number.alias("valence"), no_number.alias("shift"), F.lit(True).alias("negates")))
         )
-        return SentimentRules(lexicon, boosters, negators, idioms, _checked=True)
+        return rows.groupBy("term").agg(*[F.max(c).alias(c) for c in ("valence", "shift", "negates")])
+
+    def lookups(self) -> tuple[DataFrame, DataFrame]:
+        """The word rules (term, valence, shift, negates) and the idioms (phrase, valence)."""
+        return self.checked()._lookups
 
 
 def _scalar(shift: Column, up: Column, cap_diff: Column, v: Column) -> Column:
@@ -90,23 +100,15 @@ def _scalar(shift: Column, up: Column, cap_diff: Column, v: Column) -> Column:
     return F.when(shift.isNotNull(), signed + caps).otherwise(F.lit(0.0))
 
 
-def score_sentiment(
-    docs: DataFrame,
-    rules: SentimentRules,
-    keys: Sequence[str] = ("review_id",),
-    text_col: str = "text",
-    carry: Sequence[str] = (),
+def _word_valences(
+    docs: DataFrame, rules: SentimentRules, keys: Sequence[str], text_col: str, carry: Sequence[str]
 ) -> DataFrame:
-    """Score every document; one row per key with the four scores.
+    """The lexicon words of every document with their valence ``_v`` after all rules on single tokens.
 
-    ``docs`` holds the key columns, a decoded string column ``text_col`` (null
-    counts as empty) and any ``carry`` columns, which must be constant per key
-    and are passed through.  Documents without tokens get four zeros.
+    Each document also has one row with a null ``pos`` and ``_v``, so that none
+    gets lost.  ``_n`` counts its tokens and ``_emph`` is its emphasis.
     """
-    keys = list(keys)
-    carry = [c for c in carry if c not in keys]
     text = F.coalesce(F.col(text_col), F.lit(""))
-
     prepared = docs.select(
         *keys,
         *carry,
@@ -132,61 +134,58 @@ def score_sentiment(
         ).alias("_emph"),
     )
 
-    def token_struct(t: Column, i: Column) -> Column:
-        def low_at(j: Column) -> Column:
-            return F.lower(F.get(F.col("_toks"), j))
+    # A token with its neighbours: p1 to p3 stand before it, n1 and n2 after it.
+    neighbours = {"p3": -3, "p2": -2, "p1": -1, "n1": 1, "n2": 2}
 
-        return F.struct(
-            t.alias("tok"),
-            F.lower(t).alias("low"),
-            is_all_caps(t).alias("up"),
-            F.when(i + 1 < F.col("_n"), F.concat_ws(" ", F.lower(t), low_at(i + 1))).alias("bi"),
-            F.when(i + 2 < F.col("_n"), F.concat_ws(" ", F.lower(t), low_at(i + 1), low_at(i + 2))).alias("tri"),
-        )
+    def in_context(t: Column, i: Column) -> Column:
+        around = [F.get(F.col("_toks"), i + by).alias(name) for name, by in neighbours.items()]
+        return F.struct(i.alias("pos"), t.alias("tok"), *around)
 
+    nobody = F.struct(F.lit(None).cast("int").alias("pos"), *[F.lit(None).cast("string").alias(c) for c in ("tok", *neighbours)])
     doc_cols = [*keys, *carry, "_n", "_cap_diff", "_first_but", "_emph"]
     tokens = prepared.select(
-        *doc_cols, F.posexplode_outer(F.transform("_toks", token_struct)).alias("pos", "t")
-    ).select(*doc_cols, "pos", "t.*")
-
-    rules = rules.checked()
-    lexicon = rules.lexicon.select(F.col("term").alias("low"), F.col("valence").alias("lex_v"))
-    boosters = rules.boosters.select(F.col("term").alias("low"), F.col("shift"))
-    negators = rules.negators.select(F.col("term").alias("low"), F.lit(True).alias("listed_neg"))
-    bi_idioms = rules.idioms.select(F.col("phrase").alias("bi"), F.col("valence").alias("bi_v"))
-    tri_idioms = rules.idioms.select(F.col("phrase").alias("tri"), F.col("valence").alias("tri_v"))
-
-    looked_up = (
-        tokens.join(lexicon, "low", "left")
-        .join(boosters, "low", "left")
-        .join(negators, "low", "left")
-        .join(bi_idioms, "bi", "left")
-        .join(tri_idioms, "tri", "left")
-        .withColumn("inlex", F.col("lex_v").isNotNull())
-        .withColumn("negated", F.coalesce(F.col("listed_neg"), F.lit(False)) | F.col("low").contains("n't"))
+        *doc_cols, F.explode(F.concat(F.array(nobody), F.transform("_toks", in_context))).alias("t")
+    ).select(*doc_cols, "t.*")
+
+    words, idioms = rules.lookups()
+    own = words.select(F.col("term").alias("low"), F.col("valence").alias("lex_v"), F.col("shift").alias("own_shift"))
+    hits = (
+        tokens.withColumn("low", F.lower("tok"))
+        .join(own, "low", "left")
+        .filter(F.col("pos").isNull() | F.col("lex_v").isNotNull())
+        .withColumn("up", is_all_caps(F.col("tok")))
     )
+    for k in (1, 2, 3):
+        before = words.select(
+            F.col("term").alias(f"p{k}_low"),
+            F.col("valence").isNotNull().alias(f"p{k}_known"),
+            F.col("shift").alias(f"p{k}_shift"),
+            F.col("negates").alias(f"p{k}_listed"),
+        )
+        hits = hits.withColumn(f"p{k}_up", is_all_caps(F.col(f"p{k}"))).withColumn(f"p{k}_low", F.lower(f"p{k}"))
+        hits = (
+            hits.join(before, f"p{k}_low", "left")
+            .withColumn(f"p{k}_inlex", F.coalesce(f"p{k}_known", F.lit(False)))
+            .withColumn(f"p{k}_negated", F.coalesce(f"p{k}_listed", F.lit(False)) | F.col(f"p{k}_low").contains("n't"))
+        )
+    hits = hits.withColumn("n1_low", F.lower("n1")).withColumn("n2_low", F.lower("n2"))
 
-    w = Window.partitionBy(*keys).orderBy("pos")
-    ctx = looked_up.select(
-        *doc_cols,
-        "pos",
-        "low",
-        "up",
-        "lex_v",
-        "shift",
-        "inlex",
-        "bi_v",
-        "tri_v",
-        F.lead("low", 1).over(w).alias("n1_low"),
-        *[F.lag(c, k).over(w).alias(f"p{k}_{c}") for k in (1, 2, 3) for c in ("low", "inlex", "shift", "up", "negated")],
-        *[F.lag("bi_v", k).over(w).alias(f"p{k}_bi_v") for k in (1, 2, 3)],
-        *[F.lag("tri_v", k).over(w).alias(f"p{k}_tri_v") for k in (2, 3)],
+    # Phrases around the token, the one that decides first: those that start at
+    # it, then those that end at it or just before it.
+    spans = (
+        ("low", "n1_low", "n2_low"), ("low", "n1_low"),
+        ("p1_low", "low"), ("p2_low", "p1_low", "low"), ("p2_low", "p1_low"), ("p3_low", "p2_low", "p1_low"), ("p3_low", "p2_low"),
     )
+    for i, span in enumerate(spans):
+        phrase = F.concat(*[x for c in span for x in (F.lit(" "), F.col(c))][1:])
+        found = idioms.select(F.col("phrase").alias("_phrase"), F.col("valence").alias(f"idiom_{i}"))
+        hits = hits.withColumn("_phrase", phrase).join(found, "_phrase", "left").drop("_phrase")
+    idiom = F.coalesce(*[F.col(f"idiom_{i}") for i in range(len(spans))])
 
     cap_diff = F.col("_cap_diff")
     pos = F.col("pos")
     kind_of = (F.col("low") == "kind") & (F.col("n1_low") == "of")
-    active = F.col("inlex") & F.col("shift").isNull() & ~F.coalesce(kind_of, F.lit(False))
+    active = F.col("lex_v").isNotNull() & F.col("own_shift").isNull() & ~F.coalesce(kind_of, F.lit(False))
     v = F.col("_v")
 
     def step(frame: DataFrame, expr: Column) -> DataFrame:
@@ -195,7 +194,7 @@ def score_sentiment(
     def p(k: int, c: str) -> Column:
         return F.col(f"p{k}_{c}")
 
-    val = ctx.withColumn("_v", F.when(active, F.col("lex_v")).otherwise(F.lit(0.0)))
+    val = hits.withColumn("_v", F.when(active, F.col("lex_v")).otherwise(F.lit(0.0)))
     val = step(val, F.when(active & F.col("up") & cap_diff, F.when(v > 0, v + C_INCR).otherwise(v - C_INCR)).otherwise(v))
     near = [active & (pos >= k) & ~p(k, "inlex") for k in (1, 2, 3)]
     for k in (1, 2, 3):
@@ -209,13 +208,8 @@ def score_sentiment(
             boost = NEVER_SO_TWO_BACK if k == 2 else NEVER_SO_THREE_BACK
             negation = F.when(never_so, v * boost).when(p(k, "negated"), v * N_SCALAR).otherwise(v)
         val = step(val, F.when(cond, negation).otherwise(v))
-    # Idioms around the token override its valence (checked with the full
-    # three-token context): phrases ending at the token or just before it
-    # first, then phrases starting at it.
-    around = F.coalesce(p(1, "bi_v"), p(2, "tri_v"), p(2, "bi_v"), p(3, "tri_v"), p(3, "bi_v"))
-    val = step(val, F.when(near[2] & around.isNotNull(), around).otherwise(v))
-    val = step(val, F.when(near[2] & F.col("bi_v").isNotNull(), F.col("bi_v")).otherwise(v))
-    val = step(val, F.when(near[2] & F.col("tri_v").isNotNull(), F.col("tri_v")).otherwise(v))
+    # An idiom overrides the valence of a token with its full context of three.
+    val = step(val, F.when(near[2] & idiom.isNotNull(), idiom).otherwise(v))
     least = (p(1, "low") == "least") & ~p(1, "inlex")
     val = step(
         val,
@@ -232,15 +226,52 @@ def score_sentiment(
         .otherwise(v),
     )
 
+    return val.select(*doc_cols, "pos", "low", "lex_v", "_v")
+
+
+def explain_sentiment(
+    docs: DataFrame, rules: SentimentRules, keys: Sequence[str] = ("review_id",), text_col: str = "text"
+) -> DataFrame:
+    """The words behind every document's scores: one row per token that adds to the valence sum.
+
+    ``position`` counts the scorer's tokens from 0, ``lexicon_valence`` is the
+    term's own valence and ``valence`` what is left of it after all rules.
+    """
+    # The planner would push a filter through every rule and repeat the rules before
+    # it each time, so the words are written out first.
+    words = _word_valences(docs, rules, list(keys), text_col, []).checkpoint(eager=True)
+    return words.filter(F.col("_v") != 0).select(
+        *keys, F.col("pos").alias("position"), F.col("low").alias("term"),
+        F.col("lex_v").alias("lexicon_valence"), F.col("_v").alias("valence"),
+    )
+
+
+def score_sentiment(
+    docs: DataFrame,
+    rules: SentimentRules,
+    keys: Sequence[str] = ("review_id",),
+    text_col: str = "text",
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Score every document; one row per key with the four scores.
+
+    ``docs`` holds the key columns, a decoded string column ``text_col`` (null
+    counts as empty) and any ``carry`` columns, which must be constant per key
+    and are passed through.  Documents without tokens get four zeros.
+    """
+    keys = list(keys)
+    carry = [c for c in carry if c not in keys]
+    val = _word_valences(docs, rules, keys, text_col, carry)
+
     # Valences are summed as exact integers of VALENCE_UNITS, so the order of
     # addition cannot move a sign or a tie between the positive and negative sums.
     vint = F.round(F.col("_v") * VALENCE_UNITS).cast("long")
     units = F.lit(VALENCE_UNITS).cast("long")
-    sums = val.groupBy(*doc_cols).agg(
+    sums = val.groupBy(*keys, *carry, "_n", "_emph").agg(
         F.sum(vint).alias("_sum"),
         F.sum(F.when(F.col("_v") > 0, vint + units)).alias("_pos_sum"),
         F.sum(F.when(F.col("_v") < 0, vint - units)).alias("_neg_sum"),
-        F.count(F.when(F.col("_v") == 0, 1)).alias("_neu"),
+        (F.col("_n") - F.count(F.when(F.col("_v") != 0, 1))).alias("_neu"),
     )
 
     emph = F.col("_emph")

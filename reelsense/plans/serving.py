@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from reelsense.functions.network import bce
 from reelsense.functions.text import utc_day
+from reelsense.operators.calibration import calibration_steps
 from reelsense.operators.dedupe import distinct_requests
-from reelsense.operators.drift import SCORE_FEATURES, bin_counts, psi
+from reelsense.operators.drift import SCORE_FEATURES, bin_counts, drift_starts, psi
 from reelsense.operators.scoring import score_served, score_with_every_version, score_with_version, with_known_version
 from reelsense.operators.validation import request_reason
 from reelsense.sources.tables import read_table
@@ -151,6 +152,11 @@ def metrics_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calibrate_served_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each served probability turned out positive, as rising steps per model version."""
+    return calibration_steps(_scored_labelled(spark, data_dir), "model_version")
+
+
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request day: labelled share, late and early first labels, relabelled requests."""
     requests = distinct_requests(read_table(spark, data_dir, "scoring_requests")).select("request_id", "ts")
@@ -197,6 +203,12 @@ def detect_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return psi(*_window_bins(spark, data_dir, feature_columns()))
 
 
+def find_drift_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each served feature began to drift, so that retraining can start from it."""
+    rows = scorable_requests(spark, data_dir).withColumn("day", utc_day("ts"))
+    return drift_starts(bin_counts(rows, feature_columns(), ["day"]).checkpoint(eager=True))
+
+
 def drift_train_vs_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of each feature between the training feature rows and the last 30 days of requests."""
     from reelsense.plans.features import feature_scores

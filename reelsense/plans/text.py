@@ -8,12 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.functions.text import sequence_tokens
+from reelsense.operators.broadcast import broadcast_if_small
+from reelsense.operators.splits import FOLDS
+from reelsense.operators.splits import kfold_assign as assign_folds
 from reelsense.operators.vocabulary import MAX_LEN, NUM_WORDS, checked_vocabulary, encode_tokens, fit_vocabulary, pad
 from reelsense.plans.common import decoded_current_reviews, training_reviews
 
 # Relative standard deviation of the distinct-word estimate.
 DISTINCT_RSD = 0.01
 TOP_WORDS = 100
+# Words that a frequent-items sketch keeps count of.
+TRACKED_WORDS = 100_000
+# Larger tables of word weights are joined by a shuffle.
+MAX_BROADCAST_WORDS = 200_000
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,12 +172,54 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) -> DataFrame:
     """The ``k`` most frequent words over all current reviews.
 
-    Counting is a hash aggregate with map-side combine (memory per task is
-    bounded and spills), and the top-k keeps ``k`` rows per task; the counts
-    it reports are exact, which lies inside any approximate error bound.
+    Each task keeps a frequent-items sketch of at most ``TRACKED_WORDS`` words,
+    however large the vocabulary, and the sketches are merged.  An estimate is
+    never below the exact count, and above it by less than 0.002 per cent of
+    all words; it is exact while no more distinct words than that occur.
     """
     docs = decoded_current_reviews(spark, data_dir).select(sequence_tokens("text").alias("tokens"))
-    counts = docs.select(F.explode("tokens").alias("word")).groupBy("word").count()
-    return counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k).select(
-        "word", F.col("count").alias("est_count")
-    )
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(TRACKED_WORDS))
+    found = docs.select(F.explode("tokens").alias("word")).agg(top.alias("top"))
+    return found.select(F.explode("top").alias("w")).select(F.col("w.item").alias("word"), F.col("w.count").alias("est_count"))
+
+
+def find_mislabelled_reviews(spark: SparkSession, data_dir: str, tolerance: float = 1e-9) -> DataFrame:
+    """Training reviews whose words contradict their label, judged by the reviews of the other folds only.
+
+    ``log_odds`` above 0 speaks for label 1.  A review's own fold has no part in
+    it, so neither has its own label.
+    """
+    docs = assign_folds(
+        training_reviews(spark, data_dir).select("review_id", "label", "rating", sequence_tokens("text").alias("tokens")), "review_id"
+    ).checkpoint(eager=True)
+    folds = range(1, FOLDS + 1)
+    cells = [(f, c) for f in folds for c in (0, 1)]
+
+    def per_cell() -> list[Column]:
+        return [F.count_if((F.col("fold") == f) & (F.col("label") == c)).alias(f"n{f}_{c}") for f, c in cells]
+
+    def outside(fold: int, label: int) -> Column:
+        return sum((F.col(f"n{f}_{label}") for f in folds if f != fold), F.lit(0))
+
+    counts = docs.select("fold", "label", F.explode("tokens").alias("word")).groupBy("word").agg(*per_cell()).checkpoint(eager=True)
+    reviews = docs.agg(*per_cell()).select(*[outside(f, c).alias(f"n{f}_{c}") for f, c in cells]).first()
+    totals = counts.agg(
+        *[F.coalesce(F.sum(outside(f, c)), F.lit(0)).alias(f"n{f}_{c}") for f, c in cells],
+        *[F.count_if(outside(f, 0) + outside(f, 1) > 0).alias(f"words{f}") for f in folds],
+    ).first()
+
+    def weight(f: int) -> Column:
+        def share(c: int) -> Column:
+            return F.log((outside(f, c) + 1) / F.lit(float(max(totals[f"n{f}_{c}"] + totals[f"words{f}"], 1))))
+
+        return F.when(outside(f, 0) + outside(f, 1) > 0, share(1) - share(0))
+
+    weights = broadcast_if_small(counts.select("word", F.array(*[weight(f) for f in folds]).alias("weights")), MAX_BROADCAST_WORDS)
+    prior = F.array(*[F.lit(math.log((reviews[f"n{f}_1"] + 1) / (reviews[f"n{f}_0"] + 1))) for f in folds])
+    # Weights add up as decimals, so a result doesn't depend on their order.
+    total = F.sum(F.get("weights", F.col("fold") - 1).cast("decimal(18,15)")).cast("double")
+    keys = ["review_id", "label", "rating", "fold"]
+    scored = docs.select(*keys, F.explode_outer("tokens").alias("word")).join(weights, "word", "left").groupBy(*keys).agg(total.alias("total"))
+    scored = scored.withColumn("log_odds", F.coalesce("total", F.lit(0.0)) + F.get(prior, F.col("fold") - 1))
+    contradicts = F.when(F.col("label") == 1, F.col("log_odds") < -tolerance).otherwise(F.col("log_odds") > tolerance)
+    return scored.filter(contradicts).select("review_id", "label", "rating", "log_odds")

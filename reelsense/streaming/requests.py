@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelsense.functions.network import bce
 from reelsense.functions.text import utc_day
-from reelsense.operators.drift import long_bins, psi
+from reelsense.operators.drift import bin_counts, psi
 from reelsense.operators.scoring import score_served, with_known_version
 from reelsense.operators.validation import request_reason
 from reelsense.sources.tables import read_stream_table
@@ -74,11 +74,6 @@ def dedupe_requests_stream(spark: SparkSession, landing: str, paths: StreamPaths
     return read_batches(spark, out, REQUEST_SCHEMA).drop("batch")
 
 
-def _distinct_request_stream(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
-    stream = read_stream_table(spark, landing, "scoring_requests", max_files)
-    return stream.withWatermark("logged_at", REPEAT_DELAY).dropDuplicates(["request_id", "logged_at"])
-
-
 def _label_stream(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
     stream = read_stream_table(spark, landing, "label_feedback", max_files)
     return (
@@ -188,18 +183,24 @@ def drift_windows_stream(
 ) -> DataFrame:
     """PSI per UTC day of arrival and feature against fixed baseline bin counts.
 
-    Windows are arrival days, so no row is late; each batch adds its bin
-    counts, and the report compares each day's totals with the baseline.
+    Each batch adds its bin counts, and the report compares each day's totals
+    with the baseline.  Repeats are found by comparing a batch with the requests
+    that earlier ones took in the same span of time.  So a request counts once
+    for its day, however late its file lands.
     """
-    partial_root = paths.part("bins")
-    rows = _scored(_distinct_request_stream(spark, landing, max_files), weights).filter(F.col("reason").isNull())
-    rows = rows.select(utc_day("logged_at").alias("day"), "features")
+    partial_root, taken_root = paths.part("bins"), paths.part("taken")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = long_bins(batch, features, ["day"]).groupBy("day", "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(counts, partial_root, batch_id)
-
-    run_available(rows, paths.checkpoint, handle, "drift_windows")
+        first, last = batch.agg(F.min("logged_at"), F.max("logged_at")).first()
+        taken = read_batches(spark, taken_root, "request_id bigint, logged_at timestamp")
+        taken = taken.filter((F.col("batch") < batch_id) & F.col("logged_at").between(F.lit(first), F.lit(last)))
+        new = batch.dropDuplicates(["request_id"]).join(taken.select("request_id"), "request_id", "left_anti").persist()
+        write_batch(new.select("request_id", "logged_at"), taken_root, batch_id)
+        rows = _scored(new, weights).filter(F.col("reason").isNull()).withColumn("day", utc_day("logged_at"))
+        write_batch(bin_counts(rows, features, ["day"]), partial_root, batch_id)
+        new.unpersist()
+
+    run_available(read_stream_table(spark, landing, "scoring_requests", max_files), paths.checkpoint, handle, "drift_windows")
     parts = read_batches(spark, partial_root, "day date, feature string, bin int, n bigint")
     current = parts.groupBy("day", "feature", "bin").agg(F.sum("n").alias("n"))
     result = psi(baseline_counts, current, by=["day"])

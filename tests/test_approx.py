@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from reelsense.plans import serving
+from reelsense.plans import serving, text
 from reelsense.sources.tables import read_table
 
 
@@ -42,3 +43,16 @@ def test_latency_quantiles_within_rank_error(spark):
             rank = math.ceil(q * n)
             allowed = set(xs[max(rank - 1 - slack, 0) : min(rank + slack, n)])
             assert got in allowed, (r.client_id, q)
+
+
+def test_top_words_within_their_error(spark, monkeypatch):
+    d = data_dir("sf0.01")
+    exact = Counter(w for r in text.tokenize(spark, d).collect() for w in r.tokens)
+    total = sum(exact.values())
+    least = sorted(exact.values(), reverse=True)[text.TOP_WORDS - 1]
+    for tracked in (text.TRACKED_WORDS, 4_000):
+        monkeypatch.setattr(text, "TRACKED_WORDS", tracked)
+        got = {r.word: r.est_count for r in text.approx_top_words(spark, d).collect()}
+        assert len(got) == text.TOP_WORDS
+        assert all(exact[w] <= n <= exact[w] + 0.001 * total for w, n in got.items())
+        assert {w for w, n in exact.items() if n > least + 0.001 * total} <= set(got)

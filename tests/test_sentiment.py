@@ -4,7 +4,7 @@ import pytest
 
 import vader_bruteforce as ref
 from conftest import data_dir
-from reelsense.operators.sentiment import SentimentRules, score_sentiment
+from reelsense.operators.sentiment import SentimentRules, explain_sentiment, score_sentiment
 from reelsense.plans import common, sentiment
 from reelsense.sources.tables import read_table
 
@@ -114,3 +114,18 @@ def test_plan_has_no_python_udf(spark):
     plan = sentiment.sentiment_scores(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_explained_words_add_up_to_the_score(spark, toy_rules):
+    texts = ["It was not good", "plain film", None] + EXTRA
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "review_id long, text string")
+    rows = explain_sentiment(docs, toy_rules).collect()
+    assert [tuple(r)[1:4] for r in rows if r.review_id == 0] == [(3, "good", 2.0)]
+    assert [r.valence for r in rows if r.review_id == 0] == pytest.approx([-1.48])
+    scores = {r.review_id: r.sentiment_compound for r in score_sentiment(docs, toy_rules).collect()}
+    for i, text in enumerate(texts):
+        total = sum(r.valence for r in rows if r.review_id == i)
+        bangs, marks = min((text or "").count("!"), 4), (text or "").count("?")
+        emphasis = 0.292 * bangs + (0.96 if marks > 3 else 0.18 * marks if marks > 1 else 0)
+        total += emphasis if total > 0 else -emphasis if total < 0 else 0
+        assert scores[i] == pytest.approx(total / (total * total + 15) ** 0.5, abs=1e-4), text

@@ -7,12 +7,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from reelsense.operators.dedupe import distinct_deliveries
 from reelsense.operators.sentiment import SentimentRules, score_sentiment
 from reelsense.operators.validation import with_review_reason
 from reelsense.plans.reviews import good_review_rows
-from reelsense.sources.tables import REVIEWS, SCORING_REQUESTS
-from reelsense.streaming.requests import dedupe_requests_stream, request_volume_stream
+from reelsense.sources.tables import REVIEWS, SCORING_REQUESTS, read_table
+from reelsense.streaming.requests import dedupe_requests_stream, drift_windows_stream, request_volume_stream
 from reelsense.streaming.reviews import StreamPaths, ingest_reviews_stream, read_quarantine, score_reviews_stream
 
 T0 = dt.datetime(2026, 1, 5, 12, 0, tzinfo=dt.timezone.utc)
@@ -107,3 +108,18 @@ def test_request_streams(spark, scratch):
     first = dedupe_requests_stream(spark, landing + "/*", StreamPaths(os.path.join(scratch, "d"), os.path.join(scratch, "dc")), max_files=1)
     ids = sorted(r.request_id for r in first.collect())
     assert ids == [1, 2, 3, 4, 5, 6]
+
+
+def test_drift_counts_a_request_once_however_late_it_lands(spark, scratch):
+    day = 24 * 60
+    slices = [[_request(1, 9 * day), _request(1, 9 * day)], [_request(2, 0), _request(3, 5), _request(1, 9 * day)], [_request(2, 0), _request(4, 3, version=99)]]
+    landing = os.path.join(scratch, "requests")
+    for i, rows in enumerate(slices):
+        spark.createDataFrame(rows, SCORING_REQUESTS).coalesce(1).write.parquet(os.path.join(landing, f"slice_{i:04d}"))
+    weights = read_table(spark, data_dir("sf0.001"), "model_weights")
+    features = {"neg": (F.col("features")[0], 0.0, 1.0)}
+    baseline = spark.createDataFrame([("neg", 1, 10)], "feature string, bin int, n long")
+    paths = StreamPaths(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    got = drift_windows_stream(spark, landing + "/*", weights, baseline, features, paths, max_files=1).collect()
+    assert sorted((r.day, r.n) for r in got) == [(T0.date(), 2), ((T0 + dt.timedelta(days=9)).date(), 1)]
+    assert all(r.psi == 0 and not r.drifted for r in got)
