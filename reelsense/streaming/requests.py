@@ -13,6 +13,8 @@ finished with a batch aggregate over them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,15 +79,25 @@ def dedupe_requests_stream(spark: SparkSession, landing: str, paths: StreamPaths
 def _label_stream(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
     stream = read_stream_table(spark, landing, "label_feedback", max_files)
     return (
-        stream.filter(F.col("label").isNotNull())
+        stream.select("request_id", "label", "received_at")
+        .filter(F.col("label").isNotNull())
         .withWatermark("received_at", REPEAT_DELAY)
         .dropDuplicates(["request_id", "received_at"])
     )
 
 
-def joined_feedback(spark: SparkSession, requests_landing: str, labels_landing: str, max_files: int | None = None) -> DataFrame:
+def joined_feedback(
+    spark: SparkSession,
+    requests_landing: str,
+    labels_landing: str,
+    max_files: int | None = None,
+    columns: Sequence[str] = REQUEST_COLUMNS,
+) -> DataFrame:
     """Request and label streams joined when the label arrives within seven days of the request.
 
+    Of the requests only ``columns`` are read, shuffled and kept in state; they
+    include ``request_id`` and ``ts``.
+
     The request side's watermark trails its event time by a day and the label
     side's by an hour; with the time bound in the join condition, Spark drops
     join state once no future row can match it.  A request logged more than a
@@ -95,6 +107,7 @@ def joined_feedback(spark: SparkSession, requests_landing: str, labels_landing:
     # same event-time watermark that bounds the join state.
     requests = (
         read_stream_table(spark, requests_landing, "scoring_requests", max_files)
+        .select(*columns)
         .withWatermark("ts", VOLUME_WATERMARK)
         .dropDuplicates(["request_id", "ts"])
     )
@@ -112,9 +125,8 @@ def join_feedback_stream(
 ) -> DataFrame:
     """Matching (request, label) pairs: request_id, ts, model_version, label, received_at."""
     out = paths.part("pairs")
-    pairs = joined_feedback(spark, requests_landing, labels_landing, max_files).select(
-        "request_id", "ts", "model_version", "label", "received_at"
-    )
+    columns = ("request_id", "ts", "model_version")
+    pairs = joined_feedback(spark, requests_landing, labels_landing, max_files, columns).select(*columns, "label", "received_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
