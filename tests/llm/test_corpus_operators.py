@@ -16,6 +16,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from reelsense.llm import (
+    common,
     decontamination,
     id_coder,
     importance,
@@ -348,6 +349,20 @@ def test_a_name_does_not_hide_the_article(page, text):
     assert wrappers.read_page(page, wrappers.article_path(wrappers.infer_pattern(page))) == text
 
 
+def test_large_tables_are_joined_without_shuffling_rows_that_have_no_partner(spark, docs, monkeypatch):
+    rows = spark.range(5000).select(F.xxhash64("id").alias("key"), "id")
+    table = spark.range(0, 5000, 50).select(F.xxhash64("id").alias("key"), F.col("id").alias("other"))
+    before = sorted(map(str, line_dedup.remove_repeated_lines(docs).collect()))
+    monkeypatch.setattr(common, "BROADCAST_BYTES", 0)
+    for how in ("inner", "left"):
+        expected = rows.join(table, "key", how).select("id", "other")
+        joined = common.join_few(rows, table, ["key"], how)
+        assert sorted(map(str, joined.select("id", "other").collect())) == sorted(map(str, expected.collect()))
+    passing = common.passing_rows(rows, table, "key").where("passes")
+    assert 100 <= passing.count() < 1000
+    assert sorted(map(str, line_dedup.remove_repeated_lines(docs).collect())) == before
+
+
 def test_many_lines_of_one_text_are_cut_in_one_pass(spark):
     """Half of 40,000 made-up lines are repeats; a pass per line would take minutes."""
     import time
