@@ -273,3 +273,11 @@ def test_retraining_compares_on_one_holdout(spark):
         old, new = sorted(rows, key=lambda r: r.role, reverse=True)
         assert (old.role, new.role) == ("production", "candidate") and old.holdout_n == new.holdout_n > 0
         assert new.promoted == (new.loss < old.loss)
+
+
+def test_every_run_trains_in_a_task_of_its_own(spark):
+    runs = [tr.Run(10 * i, val_fold=i % 5 + 1) for i in range(30)]
+    rows = spark.range(50).select(F.col("id").alias("review_id"), (F.col("id") % 5 + 1).cast("int").alias("fold"))
+    dealt = tr.one_run_per_task(rows, runs).withColumn("task", F.spark_partition_id())
+    found = dealt.groupBy("task").agg(F.collect_set("run").alias("runs"), F.count(F.lit(1)).alias("n")).collect()
+    assert sorted((r.runs, r.n) for r in found) == [([10 * i], 40) for i in range(30)]
