@@ -30,6 +30,7 @@ from reelsense.llm import (
     wrappers,
 )
 from reelsense.llm.components import connected_components
+from reelsense.llm.wordscan import order_within
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, key_a string, size string, lines string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -220,6 +221,27 @@ def test_blocks_of_ids_round_trip(ids):
             id_coder.decode_block(io.BytesIO(bytes(damaged)).read)
 
 
+def test_small_families_are_compared_in_one_call(spark):
+    """A call of its own for each of 20 families would give 20 rows."""
+    sets = [(i, np.arange(i // 2 * 10, i // 2 * 10 + 5, dtype=np.uint64).tobytes()) for i in range(40)]
+    sets = spark.createDataFrame([(i, 5, bytearray(x)) for i, x in sets], ngram_join.set_join.SET_SCHEMA)
+    members = spark.range(40).selectExpr("id AS set_id", "5 AS size", "id div 2 * 2 AS family")
+
+    def ends(tokens, block, place, least_pct):
+        return np.array([[0, len(tokens) - 1]])
+
+    assert [tuple(r) for r in ngram_join.set_join.compare_families(sets, members, 80, ends).collect()] == [(0, 39)]
+    links = ngram_join.set_join.compare_families(sets, members, 80, ngram_join.set_join.spanning_links).collect()
+    assert sorted(tuple(sorted(r)) for r in links) == [(i, i + 1) for i in range(0, 40, 2)]
+
+
+@pytest.mark.parametrize("hashes", [[9 << 59, 1, 5 << 59, 1, 7], [3, 2, 1, 2, 1]])
+def test_hashes_are_ordered_to_their_last_bit(hashes):
+    owner, hashes = np.array([0, 0, 0, 3, 3]), np.array(hashes, dtype=np.uint64)
+    order = order_within(owner, hashes)
+    assert list(zip(owner[order], hashes[order], strict=True)) == sorted(zip(owner, hashes, strict=True))
+
+
 def test_token_files_equal_the_tokenizer(docs, nothing):
     from tokenizers import Tokenizer
 
