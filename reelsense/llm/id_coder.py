@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 
@@ -20,7 +21,6 @@ MAGIC = b"IDS1"
 BLOCK_IDS = 1 << 20
 MOST_LANES = 4096
 
-_U = np.uint64
 _TOTAL = 1 << 16
 _REFRESH = 8
 _TRUST = 16
@@ -28,80 +28,108 @@ _HEAD = struct.Struct("<4sIIII")
 
 
 class _Mix:
-    """What coder and decoder know before each step; both update it with the same ids."""
+    """What coder and decoder know before each step; both update it with the same ids.
+
+    An entry of ``after_two`` and ``after_one`` is the predicted id and, in its
+    last four bits, how far it is trusted.
+    """
 
     def __init__(self, lanes: int, high_values: int):
         self.after_two = np.zeros(1 << 18, dtype=np.int64)
-        self.trust_two = np.zeros(1 << 18, dtype=np.int64)
         self.after_one = np.zeros(high_values << 8, dtype=np.int64)
-        self.trust_one = np.zeros(high_values << 8, dtype=np.int64)
         self.outcomes = np.ones((_TRUST * _TRUST, 3))
         self.high = np.ones((1, high_values))
         self.low = np.full((high_values, 256), 0.05)
         self.last = np.zeros(lanes, dtype=np.int64)
         self.before = np.zeros(lanes, dtype=np.int64)
         self.step = 0
+        self.coded: list[np.ndarray] = []
+        self.missed: list[np.ndarray] = []
 
     def predict(self) -> None:
         if self.step % _REFRESH == 0:
-            self.outcome_cdf, self.high_cdf, self.low_cdf = map(_cdf, (self.outcomes, self.high, self.low))
-            self.high_at = None
+            self._count()
+            self.outcome_cdf, self.high_cdf, self.low_cdf = map(_Frequencies, (self.outcomes, self.high, self.low))
         self.step += 1
         self.slot = (self.before * 0x9E3779B1 ^ self.last * 0x85EBCA77) >> 7 & (1 << 18) - 1
-        self.two, self.one = self.after_two[self.slot], self.after_one[self.last]
-        self.standing = self.trust_two[self.slot] * _TRUST + self.trust_one[self.last]
-
-    def update(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        self.outcomes += np.bincount(self.standing * 3 + outcome, minlength=self.outcomes.size).reshape(-1, 3)
-        missed = ids[outcome == 2]
-        np.add.at(self.low.reshape(-1), missed, 1.0)
-        self.high[0] += np.bincount(missed >> 8, minlength=self.high.shape[1])
-        for after, trust, at, guess in (
-            (self.after_two, self.trust_two, self.slot, self.two),
-            (self.after_one, self.trust_one, self.last, self.one),
+        self.entry_two, self.entry_one = self.after_two[self.slot], self.after_one[self.last]
+        self.two, self.one = self.entry_two >> 4, self.entry_one >> 4
+        self.standing = ((self.entry_two & 15) * _TRUST + (self.entry_one & 15)) * 3
+
+    def _count(self) -> None:
+        """Add what was coded since the frequencies were last made."""
+        if self.coded:
+            self.outcomes += np.bincount(np.concatenate(self.coded), minlength=self.outcomes.size).reshape(-1, 3)
+            missed = np.concatenate(self.missed)
+            np.add.at(self.low.reshape(-1), missed, 1.0)
+            self.high[0] += np.bincount(missed >> 8, minlength=self.high.shape[1])
+            self.coded, self.missed = [], []
+
+    def update(self, ids: np.ndarray, coded: np.ndarray, missed: np.ndarray) -> None:
+        """``coded`` is each lane's standing and outcome, ``missed`` the ids that were not predicted."""
+        self.coded.append(coded)
+        self.missed.append(missed)
+        fresh = ids << 4
+        for after, at, entry, guess in (
+            (self.after_two, self.slot, self.entry_two, self.two),
+            (self.after_one, self.last, self.entry_one, self.one),
         ):
-            standing = trust[at]
-            right = guess == ids
-            after[at] = np.where(right | (standing > 3), guess, ids)
-            trust[at] = np.where(right, np.minimum(standing + 1, _TRUST - 1), standing // 2)
+            trust = entry & 15
+            wrong = np.where(trust > 3, entry - trust, fresh) + (trust >> 1)
+            after[at] = np.where(guess == ids, entry + (trust < _TRUST - 1), wrong)
         self.before, self.last = self.last, ids
 
 
-def _cdf(weights: np.ndarray) -> np.ndarray:
-    """Cumulated whole frequencies of each row, each at least 1, that end at the coder's total."""
-    n = weights.shape[1]
-    sums = np.cumsum(weights, axis=1)
-    inner = (sums * ((_TOTAL - n) / sums[:, -1:])).astype(np.int64) + np.arange(1, n + 1)
-    inner[:, -1] = _TOTAL
-    return np.concatenate([np.zeros((len(weights), 1), np.int64), inner], axis=1)
+class _Frequencies:
+    """Whole frequencies of each row's values, at least 1 each, that add up to the coder's total.
+
+    ``begin`` and ``size`` say where a value's share begins and how large it is; a value's place is row * values + value.
+    """
+
+    def __init__(self, weights: np.ndarray):
+        n = weights.shape[1]
+        sums = np.cumsum(weights, axis=1)
+        ends = (sums * ((_TOTAL - n) / sums[:, -1:])).astype(np.int64) + np.arange(1, n + 1)
+        ends[:, -1] = _TOTAL
+        begin = np.zeros_like(ends)
+        begin[:, 1:] = ends[:, :-1]
+        self.begin, self.size = begin.ravel(), (ends - begin).ravel()
 
 
 class _Encoder:
     """Range coders side by side: each lane's interval is ``low`` and ``width``; finished 16-bit words leave it."""
 
     def __init__(self, lanes: int):
-        self.low, self.width = np.zeros(lanes, _U), np.full(lanes, (1 << 48) - 1, _U)
+        self.low, self.width = np.zeros(lanes, np.int64), np.full(lanes, (1 << 48) - 1, np.int64)
         self.words: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def put(self, lanes: np.ndarray, cdf: np.ndarray, row: np.ndarray, value: np.ndarray) -> None:
-        begin, end = cdf[row, value].astype(_U), cdf[row, value + 1].astype(_U)
-        unit = self.width[lanes] >> _U(16)
-        low, width = self.low[lanes] + begin * unit, (end - begin) * unit
-        full = width < _U(1 << 32)
-        self.words.append((lanes[full], low[full] >> _U(32)))
-        self.low[lanes] = np.where(full, (low & _U(0xFFFFFFFF)) << _U(16), low)
-        self.width[lanes] = np.where(full, width << _U(16), width)
+    def put(self, lanes: np.ndarray | None, *values: tuple[_Frequencies, np.ndarray]) -> None:
+        """Code values of these lanes, or of all, one after the other."""
+        low, width = (self.low, self.width) if lanes is None else (self.low[lanes], self.width[lanes])
+        for frequencies, place in values:
+            unit = width >> 16
+            low += frequencies.begin[place] * unit
+            width = frequencies.size[place] * unit
+            full = np.flatnonzero(width < 1 << 32)
+            part = low[full]
+            self.words.append((full if lanes is None else lanes[full], part >> 32))
+            low[full] = (part & 0xFFFFFFFF) << 16
+            width[full] <<= 16
+        if lanes is None:
+            self.width = width
+        else:
+            self.low[lanes], self.width[lanes] = low, width
 
     def finish(self) -> tuple[np.ndarray, np.ndarray]:
         """Words per lane, and the words of all lanes one after the other."""
         n = len(self.low)
         for shift in (32, 16, 0):
-            part = self.low >> _U(shift)
-            self.words.append((np.arange(n), part if shift == 32 else part & _U(0xFFFF)))
+            part = self.low >> shift
+            self.words.append((np.arange(n), part if shift == 32 else part & 0xFFFF))
         lane, word = (np.concatenate(x) for x in zip(*self.words, strict=True))
-        order = np.argsort(lane, kind="stable")
+        order = np.argsort(lane.astype(np.uint16), kind="stable")
         counts = np.bincount(lane, minlength=n)
-        word, starts = word[order].astype(np.int64), np.cumsum(counts) - counts
+        word, starts = word[order], np.cumsum(counts) - counts
         carry = np.zeros(n, dtype=np.int64)
         for back in range(1, int(counts.max()) + 1):
             here = np.flatnonzero(counts >= back)
@@ -113,38 +141,44 @@ class _Encoder:
 
 class _Decoder:
     def __init__(self, counts: np.ndarray, words: np.ndarray):
-        self.words = np.concatenate([words, np.zeros(4, words.dtype)]).astype(_U)
+        self.words = np.concatenate([words, np.zeros(4, words.dtype)]).astype(np.int64)
         self.at = np.cumsum(counts) - counts
-        self.code = np.zeros(len(counts), _U)
-        self.width = np.full(len(counts), (1 << 48) - 1, _U)
+        self.code = np.zeros(len(counts), np.int64)
+        self.width = np.full(len(counts), (1 << 48) - 1, np.int64)
         for _ in range(3):
-            self.code = self.code << _U(16) | self.words[self.at]
+            self.code = self.code << 16 | self.words[self.at]
             self.at += 1
 
-    def aim(self, lanes: np.ndarray) -> np.ndarray:
-        """Where each lane's code lies in its interval, of ``_TOTAL`` parts; doubles hold both numbers exactly."""
-        unit = (self.width[lanes] >> _U(16)).astype(np.float64)
-        return np.minimum((self.code[lanes].astype(np.float64) / unit).astype(np.int64), _TOTAL - 1)
-
-    def take(self, lanes: np.ndarray, cdf: np.ndarray, row: np.ndarray, value: np.ndarray) -> np.ndarray:
-        unit = self.width[lanes] >> _U(16)
-        code = self.code[lanes]
-        begin, end = cdf[row, value].astype(_U), cdf[row, value + 1].astype(_U)
-        code, width = code - begin * unit, (end - begin) * unit
-        more = width < _U(1 << 32)
-        self.code[lanes] = np.where(more, code << _U(16) | self.words[self.at[lanes]], code)
-        self.width[lanes] = np.where(more, width << _U(16), width)
-        self.at[lanes] += more
-        return value
-
-
-def _find_low(cdf: np.ndarray, row: np.ndarray, aim: np.ndarray) -> np.ndarray:
-    """For each row, the last of 256 values whose cumulated frequency is not above the aim, by halving."""
-    flat, base = cdf.ravel(), row * cdf.shape[1]
-    at = base.copy()
+    def take(self, lanes: np.ndarray | None, *finders: Callable[[np.ndarray], tuple[_Frequencies, np.ndarray]]) -> np.ndarray:
+        """The places of the next values of these lanes, or of all; the last of them if there are several finders.
+
+        A finder gets where each lane's code lies in its interval, of
+        ``_TOTAL`` parts.  Doubles hold both numbers exactly.
+        """
+        every = lanes is None
+        code, width, at = (x if every else x[lanes] for x in (self.code, self.width, self.at))
+        for find in finders:
+            unit = width >> 16
+            frequencies, place = find(np.minimum((code / unit).astype(np.int64), _TOTAL - 1))
+            code = code - frequencies.begin[place] * unit
+            width = frequencies.size[place] * unit
+            more = np.flatnonzero(width < 1 << 32)
+            code[more] = code[more] << 16 | self.words[at[more]]
+            width[more] <<= 16
+            at[more] += 1
+        if every:
+            self.code, self.width = code, width
+        else:
+            self.code[lanes], self.width[lanes], self.at[lanes] = code, width, at
+        return place
+
+
+def _find_low(begin: np.ndarray, high: np.ndarray, aim: np.ndarray) -> np.ndarray:
+    """For each row ``high``, the place of the last of its 256 values that begins not above the aim, by halving."""
+    at = high << 8
     for step in (128, 64, 32, 16, 8, 4, 2, 1):
-        at += step * (flat[at + step] <= aim)
-    return at - base
+        at += (begin[at + step] <= aim) * step
+    return at
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -156,16 +190,15 @@ def encode_block(ids: np.ndarray) -> bytes:
     grid[: len(ids)] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     model, coder = _Mix(lanes, high_values), _Encoder(lanes)
-    every, none = np.arange(lanes), np.zeros(lanes, dtype=np.int64)
     for now in grid:
         model.predict()
-        outcome = np.where(now == model.two, 0, np.where(now == model.one, 1, 2))
-        coder.put(every, model.outcome_cdf, model.standing, outcome)
-        missed = np.flatnonzero(outcome == 2)
-        high = now[missed] >> 8
-        coder.put(missed, model.high_cdf, none[missed], high)
-        coder.put(missed, model.low_cdf, high, now[missed] & 255)
-        model.update(now, outcome)
+        new = now != model.two
+        coded = model.standing + new + (new & (now != model.one))
+        coder.put(None, (model.outcome_cdf, coded))
+        missed = np.flatnonzero(coded - model.standing == 2)
+        ids_missed = now[missed]
+        coder.put(missed, (model.high_cdf, ids_missed >> 8), (model.low_cdf, ids_missed))
+        model.update(now, coded, ids_missed)
     counts, words = coder.finish()
     body = counts.astype("<u4").tobytes() + words.tobytes()
     check = zlib.crc32(ids.astype("<u4").tobytes())
@@ -186,21 +219,32 @@ def decode_block(read) -> np.ndarray | None:
         raise ValueError("a block of token ids is cut short")
     counts = np.frombuffer(body, "<u4", lanes).astype(np.int64)
     model, coder = _Mix(lanes, high_values), _Decoder(counts, np.frombuffer(body, "<u2", offset=4 * lanes))
-    every, none = np.arange(lanes), np.zeros(lanes, dtype=np.int64)
     grid = np.empty((-(-n // lanes), lanes), dtype=np.int64)
+    high = high_at = np.zeros(0, dtype=np.int64)
+
+    def find_outcome(aim: np.ndarray) -> tuple[_Frequencies, np.ndarray]:
+        begin, at = model.outcome_cdf.begin, model.standing
+        return model.outcome_cdf, at + (begin[at + 1] <= aim) + (begin[at + 2] <= aim)
+
+    def find_high(aim: np.ndarray) -> tuple[_Frequencies, np.ndarray]:
+        nonlocal high
+        high = high_at[aim]
+        return model.high_cdf, high
+
+    def find_low(aim: np.ndarray) -> tuple[_Frequencies, np.ndarray]:
+        return model.low_cdf, _find_low(model.low_cdf.begin, high, aim)
+
     for step in range(len(grid)):
         model.predict()
-        aim, cdf = coder.aim(every), model.outcome_cdf
-        outcome = (cdf[model.standing, 1] <= aim).astype(np.int64) + (cdf[model.standing, 2] <= aim)
-        coder.take(every, cdf, model.standing, outcome)
+        if step % _REFRESH == 0:
+            high_at = np.repeat(np.arange(high_values), model.high_cdf.size)
+        coded = coder.take(None, find_outcome)
+        outcome = coded - model.standing
         now = np.where(outcome == 0, model.two, model.one)
         missed = np.flatnonzero(outcome == 2)
-        if model.high_at is None:
-            model.high_at = np.repeat(np.arange(high_values), np.diff(model.high_cdf[0]))
-        high = coder.take(missed, model.high_cdf, none[missed], model.high_at[coder.aim(missed)])
-        low = _find_low(model.low_cdf, high, coder.aim(missed))
-        now[missed] = high << 8 | coder.take(missed, model.low_cdf, high, low)
-        model.update(now, outcome)
+        ids_missed = coder.take(missed, find_high, find_low)
+        now[missed] = ids_missed
+        model.update(now, coded, ids_missed)
         grid[step] = now
     ids = grid.T.reshape(-1)[:n].astype("<u4")
     if zlib.crc32(ids.tobytes()) != check:

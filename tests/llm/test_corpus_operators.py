@@ -221,6 +221,18 @@ def test_blocks_of_ids_round_trip(ids):
             id_coder.decode_block(io.BytesIO(bytes(damaged)).read)
 
 
+def test_a_block_keeps_its_format_and_values_can_be_coded_together():
+    ids = (np.arange(20_000) ** 2 % 7_001 % 900).astype(np.uint32)
+    assert zlib.crc32(id_coder.encode_block(ids)) == 1268945539
+    shares = id_coder._Frequencies(np.array([[1.0, 2.0, 3.0]]))
+    first, second, lanes = np.array([0, 2]), np.array([1, 1]), np.array([3, 1])
+    together, apart = id_coder._Encoder(4), id_coder._Encoder(4)
+    together.put(lanes, (shares, first), (shares, second))
+    apart.put(lanes, (shares, first))
+    apart.put(lanes, (shares, second))
+    assert [x.tolist() for x in together.finish()] == [x.tolist() for x in apart.finish()]
+
+
 def test_small_families_are_compared_in_one_call(spark):
     """A call of its own for each of 20 families would give 20 rows."""
     sets = [(i, np.arange(i // 2 * 10, i // 2 * 10 + 5, dtype=np.uint64).tobytes()) for i in range(40)]
