@@ -25,6 +25,8 @@ _TOTAL = 1 << 16
 _REFRESH = 8
 _TRUST = 16
 _HEAD = struct.Struct("<4sIIII")
+# The trust that follows each trust after a wrong prediction, then after a right one.
+_NEXT_TRUST = np.array([*(t >> 1 for t in range(_TRUST)), *(min(t + 1, _TRUST - 1) for t in range(_TRUST))], np.int32)
 
 
 class _Mix:
@@ -35,8 +37,8 @@ class _Mix:
     """
 
     def __init__(self, lanes: int, high_values: int):
-        self.after_two = np.zeros(1 << 18, dtype=np.int64)
-        self.after_one = np.zeros(high_values << 8, dtype=np.int64)
+        self.after_two = np.zeros(1 << 18, dtype=np.int32)
+        self.after_one = np.zeros(high_values << 8, dtype=np.int32)
         self.outcomes = np.ones((_TRUST * _TRUST, 3))
         self.high = np.ones((1, high_values))
         self.low = np.full((high_values, 256), 0.05)
@@ -54,7 +56,8 @@ class _Mix:
         self.slot = (self.before * 0x9E3779B1 ^ self.last * 0x85EBCA77) >> 7 & (1 << 18) - 1
         self.entry_two, self.entry_one = self.after_two[self.slot], self.after_one[self.last]
         self.two, self.one = self.entry_two >> 4, self.entry_one >> 4
-        self.standing = ((self.entry_two & 15) * _TRUST + (self.entry_one & 15)) * 3
+        self.trust_two, self.trust_one = self.entry_two & 15, self.entry_one & 15
+        self.standing = (self.trust_two * (3 * _TRUST) + self.trust_one * 3).astype(np.int64)
 
     def _count(self) -> None:
         """Add what was coded since the frequencies were last made."""
@@ -69,14 +72,15 @@ class _Mix:
         """``coded`` is each lane's standing and outcome, ``missed`` the ids that were not predicted."""
         self.coded.append(coded)
         self.missed.append(missed)
-        fresh = ids << 4
-        for after, at, entry, guess in (
-            (self.after_two, self.slot, self.entry_two, self.two),
-            (self.after_one, self.last, self.entry_one, self.one),
+        now = ids.astype(np.int32)
+        for after, at, trust, guess in (
+            (self.after_two, self.slot, self.trust_two, self.two),
+            (self.after_one, self.last, self.trust_one, self.one),
         ):
-            trust = entry & 15
-            wrong = np.where(trust > 3, entry - trust, fresh) + (trust >> 1)
-            after[at] = np.where(guess == ids, entry + (trust < _TRUST - 1), wrong)
+            # Products select without branches, which are slow where outcomes are hard to foresee.
+            other = now - guess
+            right = other == 0
+            after[at] = (guess + other * (trust < 4)) << 4 | _NEXT_TRUST.take(trust + right * np.int32(_TRUST))
         self.before, self.last = self.last, ids
 
 
@@ -89,11 +93,14 @@ class _Frequencies:
     def __init__(self, weights: np.ndarray):
         n = weights.shape[1]
         sums = np.cumsum(weights, axis=1)
-        ends = (sums * ((_TOTAL - n) / sums[:, -1:])).astype(np.int64) + np.arange(1, n + 1)
+        sums *= (_TOTAL - n) / sums[:, -1:]
+        ends = sums.astype(np.int32)
+        ends += np.arange(1, n + 1, dtype=np.int32)
         ends[:, -1] = _TOTAL
         begin = np.zeros_like(ends)
         begin[:, 1:] = ends[:, :-1]
-        self.begin, self.size = begin.ravel(), (ends - begin).ravel()
+        ends -= begin
+        self.begin, self.size = begin.ravel(), ends.ravel()
 
 
 class _Encoder:
@@ -112,7 +119,7 @@ class _Encoder:
             width = frequencies.size[place] * unit
             full = np.flatnonzero(width < 1 << 32)
             part = low[full]
-            self.words.append((full if lanes is None else lanes[full], part >> 32))
+            self.words.append(((full if lanes is None else lanes[full]).astype(np.uint16), (part >> 32).astype(np.int32)))
             low[full] = (part & 0xFFFFFFFF) << 16
             width[full] <<= 16
         if lanes is None:
@@ -125,9 +132,9 @@ class _Encoder:
         n = len(self.low)
         for shift in (32, 16, 0):
             part = self.low >> shift
-            self.words.append((np.arange(n), part if shift == 32 else part & 0xFFFF))
+            self.words.append((np.arange(n, dtype=np.uint16), (part if shift == 32 else part & 0xFFFF).astype(np.int32)))
         lane, word = (np.concatenate(x) for x in zip(*self.words, strict=True))
-        order = np.argsort(lane.astype(np.uint16), kind="stable")
+        order = np.argsort(lane, kind="stable")
         counts = np.bincount(lane, minlength=n)
         word, starts = word[order], np.cumsum(counts) - counts
         carry = np.zeros(n, dtype=np.int64)
@@ -141,7 +148,7 @@ class _Encoder:
 
 class _Decoder:
     def __init__(self, counts: np.ndarray, words: np.ndarray):
-        self.words = np.concatenate([words, np.zeros(4, words.dtype)]).astype(np.int64)
+        self.words = np.concatenate([words, np.zeros(4, words.dtype)])
         self.at = np.cumsum(counts) - counts
         self.code = np.zeros(len(counts), np.int64)
         self.width = np.full(len(counts), (1 << 48) - 1, np.int64)
@@ -174,10 +181,14 @@ class _Decoder:
 
 
 def _find_low(begin: np.ndarray, high: np.ndarray, aim: np.ndarray) -> np.ndarray:
-    """For each row ``high``, the place of the last of its 256 values that begins not above the aim, by halving."""
-    at = high << 8
-    for step in (128, 64, 32, 16, 8, 4, 2, 1):
-        at += (begin[at + step] <= aim) * step
+    """For each row ``high``, the place of the last of its 256 values that begins not above the aim.
+
+    Of every 16th value, then of the 16 from there on, those that begin not above it are counted.
+    """
+    at, aim = high, aim.astype(np.int32)[:, None]
+    for begins in (begin[::16].reshape(-1, 16), begin.reshape(-1, 16)):
+        below = np.bitwise_count((begins.take(at, axis=0) <= aim).view(np.uint64))
+        at = at * 16 + (below[:, 0] + below[:, 1]) - 1
     return at
 
 
@@ -219,7 +230,7 @@ def decode_block(read) -> np.ndarray | None:
         raise ValueError("a block of token ids is cut short")
     counts = np.frombuffer(body, "<u4", lanes).astype(np.int64)
     model, coder = _Mix(lanes, high_values), _Decoder(counts, np.frombuffer(body, "<u2", offset=4 * lanes))
-    grid = np.empty((-(-n // lanes), lanes), dtype=np.int64)
+    grid = np.empty((-(-n // lanes), lanes), dtype="<u4")
     high = high_at = np.zeros(0, dtype=np.int64)
 
     def find_outcome(aim: np.ndarray) -> tuple[_Frequencies, np.ndarray]:
@@ -240,13 +251,13 @@ def decode_block(read) -> np.ndarray | None:
             high_at = np.repeat(np.arange(high_values), model.high_cdf.size)
         coded = coder.take(None, find_outcome)
         outcome = coded - model.standing
-        now = np.where(outcome == 0, model.two, model.one)
+        now = (model.one + (model.two - model.one) * (outcome == 0)).astype(np.int64)
         missed = np.flatnonzero(outcome == 2)
         ids_missed = coder.take(missed, find_high, find_low)
         now[missed] = ids_missed
         model.update(now, coded, ids_missed)
         grid[step] = now
-    ids = grid.T.reshape(-1)[:n].astype("<u4")
+    ids = grid.T.reshape(-1)[:n]
     if zlib.crc32(ids.tobytes()) != check:
         raise ValueError("a block of token ids fails its checksum")
     return ids

@@ -2,7 +2,7 @@
 
 Texts are cut where no token of the given tokenizers can reach over: before a
 space that starts a word, around a single line feed, and between a letter and
-the full stop or comma after it.  A stretch between two cuts then has the same
+a stop after it, which is a full stop or comma, or more.  A stretch between two cuts then has the same
 ids wherever it stands.  A tokenizer sees only stretches that are new to its
 worker; all others are looked up, many at a time.
 """
@@ -25,9 +25,11 @@ _JOINED = 8192
 _CUT_OVER = re.compile(r"[A-Za-z][.,]|\n|[^▁]▁")
 _BYTE_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# What the lower-case vocabulary takes for a word, in ASCII, and the texts for which that is enough.
-_ASCII_WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
-_PRINTABLE = re.compile(r"(?: \x1e |[\t-\r -~])*")
+# What the lower-case vocabulary takes for a word, and the texts for which that is enough: those of ASCII and
+# of Latin and Cyrillic letters that are one character in either case.
+_SMALL_LETTERS = "a-zß-öø-žа-џ"
+_WORDS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{_SMALL_LETTERS}]+|[0-9]|[^\t-\r 0-9{_SMALL_LETTERS}]+")
+_PLAIN = re.compile(r"(?: \x1e |[\t-\r -~À-ÖØ-öø-įı-žЀ-џ])*")
 
 
 def _table(values) -> np.ndarray:
@@ -45,20 +47,29 @@ _LETTER = _table([*range(65, 91), *range(97, 123)])
 _PARTS = _table({*range(33), 127, 0xC2, 0xE1, 0xE2, 0xE3})
 
 
-def cut_places(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _kinds(stops) -> bytes:
+    """For each byte value, one bit each for: starts a word, is visible ASCII, is a letter, is a stop."""
+    return (_STARTS_WORD | _VISIBLE * np.uint8(2) | _LETTER * np.uint8(4) | _table(stops) * np.uint8(8)).tobytes()
+
+
+_FEW_STOPS = _kinds(b".,")
+_ALL_STOPS = _kinds(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
+
+
+def cut_places(data: np.ndarray, offsets: np.ndarray, kinds: bytes = _FEW_STOPS) -> np.ndarray:
     """Where the stretches of the texts begin; each text that is not empty begins one."""
     cut = np.zeros(len(data) + 1, dtype=bool)
     space, feed = data == 32, data == 10
-    word = _STARTS_WORD[data[1:]]
+    kind = np.frombuffer(data.tobytes().translate(kinds), np.uint8)
+    word = (kind[1:] & 1).view(bool)
     bounds = offsets[1:-1]
     bounds = bounds[(bounds > 0) & (bounds < len(data))]
     word[bounds - 1] = False
     cut[1:-2] |= space[1:-1] & ~space[:-2] & word[1:]
-    visible = _VISIBLE[data]
+    visible = (kind >> 1 & 1).view(bool)
     cut[1:-1] |= feed[1:] & visible[:-1]
     cut[2:-1] |= feed[1:-1] & visible[:-2] & visible[2:]
-    stop = (data == 46) | (data == 44)
-    cut[1:-1] |= _LETTER[data[:-1]] & stop[1:]
+    cut[1:-1] |= (kind[:-1] >> 2 & kind[1:] >> 3 & 1).view(bool)
     cut[offsets] = True
     cut[-1] = False
     return np.flatnonzero(cut)
@@ -78,8 +89,9 @@ class TextEncoder:
     tokenizer takes for special tokens; a text that holds one in any case is
     encoded whole.  With ``fold``, A-Z count as a-z.  If ``token_bytes`` lists
     every token's bytes, texts that don't give their own bytes are marked as
-    changed.  Known stretches are held in a table of fixed size, where a new
-    one may take an old one's place.
+    changed.  A text is cut between a letter and a stop, as ``kinds`` has them.
+    Known stretches are held in a table of ``slots``, a power of two, where a
+    new one may take an old one's place.
     """
 
     def __init__(
@@ -89,16 +101,18 @@ class TextEncoder:
         specials: tuple[str, ...] = (),
         fold: bool = False,
         token_bytes: list[bytes] | None = None,
+        kinds: bytes = _FEW_STOPS,
+        slots: int = _SLOTS,
     ):
         self.encode_text, self.joint, self.fold, self.token_bytes = encode, joint.encode(), fold, token_bytes
+        self.kinds, self.slots = kinds, slots
         self.joint_id = int(encode(joint)[0])
         self.specials = [x.lower().encode() for x in specials]
         self._forget()
 
     def _forget(self) -> None:
-        self.keys = np.zeros(_SLOTS, np.uint64)
-        self.starts, self.sizes = np.zeros(_SLOTS, np.int64), np.zeros(_SLOTS, np.int32)
-        self.changed = np.zeros(_SLOTS, bool)
+        self.keys = np.zeros(self.slots, np.uint64)
+        self.places = np.zeros(self.slots, np.int64)  # start << 32 | size << 1 | changed
         self.pool, self.used = np.zeros(1 << 16, np.uint32), 0
 
     def _keep(self, ids: np.ndarray) -> None:
@@ -110,9 +124,9 @@ class TextEncoder:
     def _bytes(self, ids: np.ndarray) -> bytes:
         return b"".join([self.token_bytes[t] for t in ids.tolist()])
 
-    def _learn(self, stretches: list[bytes], plain: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where the ids of new stretches are kept, how many there are, and which stretches were changed."""
-        starts, sizes = np.zeros(len(plain), np.int64), np.zeros(len(plain), np.int32)
+    def _learn(self, stretches: list[bytes], plain: np.ndarray) -> np.ndarray:
+        """Where the ids of new stretches are kept, how many there are, and which stretches were changed, as in ``places``."""
+        starts, sizes = np.zeros(len(plain), np.int64), np.zeros(len(plain), np.int64)
         changed = np.zeros(len(plain), bool)
         ascii_ = np.fromiter((x.isascii() for x in stretches), bool, len(stretches))
         groups = [np.flatnonzero(plain & ascii_), np.flatnonzero(plain & ~ascii_)]
@@ -133,7 +147,7 @@ class TextEncoder:
             starts[i], sizes[i] = self.used, len(ids)
             self._keep(ids)
             changed[i] = self.token_bytes is not None and self._bytes(ids) != stretches[i]
-        return starts, sizes, changed
+        return starts << 32 | sizes << 1 | changed
 
     def _whole_texts(self, raw: bytes, offsets: np.ndarray) -> np.ndarray:
         """Which texts hold the string of a special token."""
@@ -148,7 +162,7 @@ class TextEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of consecutive texts, how many each has, and which texts were changed."""
-        starts = cut_places(data, offsets)
+        starts = cut_places(data, offsets, self.kinds)
         raw = data.tobytes()
         whole = self._whole_texts(raw, offsets)
         if whole.any():
@@ -158,25 +172,25 @@ class TextEncoder:
         keys = span_hashes(fold_ascii(data) if self.fold and not whole.any() else data, starts, ends)
         if self.used > _MOST_IDS:
             self._forget()
-        slots = (keys & np.uint64(_SLOTS - 1)).astype(np.int64)
-        at, sizes, changed = self.starts[slots], self.sizes[slots].astype(np.int64), self.changed[slots]
-        missing = np.flatnonzero(self.keys[slots] != keys)
+        slots = (keys & np.uint64(self.slots - 1)).view(np.int64)
+        places = self.places.take(slots)
+        missing = np.flatnonzero(self.keys.take(slots) != keys)
         if len(missing):
             new, first, place = np.unique(keys[missing], return_index=True, return_inverse=True)
             first = missing[first]
             a, b = starts[first], ends[first]
-            odd = np.concatenate([[0], np.cumsum(_PARTS[data])])
-            plain = odd[b] - odd[np.minimum(a + (data[a] == 32), b)] == 0
+            odd = np.append(np.flatnonzero(_PARTS[data]), len(data))
+            plain = odd[np.searchsorted(odd, a + (data[a] == 32))] >= b
             plain &= (b - a > 1) | (data[a] != 32)
             learned = self._learn([raw[i:j] for i, j in zip(a.tolist(), b.tolist(), strict=True)], plain)
-            for table, own, found in zip((self.starts, self.sizes, self.changed), (at, sizes, changed), learned, strict=True):
-                own[missing] = found[place]
-                table[slots[first]] = found
+            places[missing] = learned[place]
+            self.places[slots[first]] = learned
             self.keys[slots[first]] = new
-        ids = gather(self.pool, at, sizes)
+        sizes = (places & 0xFFFFFFFF) >> 1
+        ids = gather(self.pool, places >> 32, sizes)
         first_of_text = np.searchsorted(starts, offsets)
         counts = np.diff(np.append(0, np.cumsum(sizes))[first_of_text])
-        return ids, counts, np.diff(np.append(0, np.cumsum(changed))[first_of_text]) > 0
+        return ids, counts, np.diff(np.append(0, np.cumsum(places & 1))[first_of_text]) > 0
 
 
 def byte_characters() -> dict[str, int]:
@@ -244,21 +258,16 @@ def word_encoder(tokenizer_file: str) -> TextEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    marks: dict[str, list[int]] = {}
-
-    def of_word(word: str) -> list[int]:
-        if len(word) > 1:
-            return [t.id for t in tokenizer.model.tokenize(word)]
-        if word not in marks:
-            marks[word] = tokenizer.encode(word, add_special_tokens=False).ids
-        return marks[word]
+    tokenize = tokenizer.model.tokenize
+    characters = {b: c for c, b in byte_characters().items() if b != 32}
 
     def one(text: str) -> np.ndarray:
-        """Plain ASCII is cut into words here, as that takes the library longer than finding their ids."""
-        if _PRINTABLE.fullmatch(text) and "<|" not in text:
-            return np.array([i for word in _ASCII_WORDS.findall(text.lower()) for i in of_word(word)], np.uint32)
+        """Plain text is cut into words here, as that takes the library longer than finding their ids."""
+        if _PLAIN.fullmatch(text) and "<|" not in text:
+            words = " ".join(_WORDS.findall(text.lower())).encode().decode("latin-1").translate(characters)
+            return np.array([t.id for word in words.split() for t in tokenize(word)], np.uint32)
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     with open(tokenizer_file, encoding="utf-8") as file:
         specials = tuple(t["content"] for t in json.load(file)["added_tokens"])
-    return TextEncoder(one, " \x1e ", specials, fold=True)
+    return TextEncoder(one, " \x1e ", specials, fold=True, kinds=_ALL_STOPS, slots=4 * _SLOTS)

@@ -25,6 +25,7 @@ from reelsense.llm import (
     mixing,
     ngram_join,
     quality_rules,
+    text_encoder,
     token_files,
     warc,
     wrappers,
@@ -268,6 +269,23 @@ def test_token_files_equal_the_tokenizer(docs, nothing):
     assert token_files.tokenize_corpus(nothing, path).count() == 0
 
 
+def test_words_of_plain_texts_get_the_ids_of_the_tokenizer():
+    """Plain texts, also of accented and Cyrillic letters, don't go through the library's own slow search for words."""
+    from tokenizers import Tokenizer
+
+    path, rng = token_files.default_tokenizer(), random.Random(8)
+    tokenizer, encoder = Tokenizer.from_file(path), text_encoder.word_encoder(path)
+    letters = [chr(i) for i in [*range(0xC0, 0x180), *range(0x400, 0x460)]]
+    texts = [f"{a}{b}{a.lower()} x{a}'s{b}" for a in letters for b in ("", "7", "!?", "\u0301")]
+    some = [*"aeinst AEINST  \n\t.,'$#(&<|>-_08", *letters[::9], "'s", "'ll", "\u0301", "\u0338", "\u00a0", "“", "²", "Σ", "\x1e", "你"]
+    texts += ["".join(rng.choices(some, k=rng.randrange(60))) for _ in range(4000)]
+    raw = [x.encode() for x in texts]
+    ids, counts, _ = encoder.encode(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    found = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+    assert text_encoder._PLAIN.fullmatch("Überall été, Łódź и Ёлка")
+
+
 def test_archives_round_trip(spark, scratch):
     rows = [(i, f"http://h/{i}", f"<p>page {i % 40}</p>" * 20) for i in range(80)] + [(90, None, None), (91, "u v", ""), (None, None, "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
